@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from temblor.functions.clocks import MICROS_PER_DAY
-from temblor.operators import analytics, feed
+from temblor.operators import analytics, documents, feed
 from temblor.operators.dedup import asc_nulls_last, first_copy
+from temblor.schema import FIELD_NAMES
+from temblor.session import new_work_dir
 from temblor.sources import tables
 
 UTC = dt.timezone.utc
@@ -155,3 +157,92 @@ def distinct_hourly_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     dist = hours.join(F.broadcast(counts), "hour", "left").select(
         "hour", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"))
     return analytics.peak_flag(dist)
+
+
+def feed_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected documents and features with a reason; the rows, with their raw text, are
+    written to a quarantine folder and read back from it."""
+    docs = tables.feed_documents(spark, tables_dir)
+    quarantine = f"{new_work_dir(spark, 'contract-check')}/quarantine"
+    feed.rejections(docs).write.parquet(quarantine)
+    return spark.read.parquet(quarantine).select("doc_id", "feature_pos", "reason")
+
+
+def feature_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per feature of each usable document, the feature kept as JSON text."""
+    parsed = feed.parse_documents(tables.feed_documents(spark, tables_dir))
+    return feed.explode_features(parsed).select(
+        "doc_id", "feature_pos",
+        feed._get(feed._DOC, "$.metadata.generated", "bigint").alias("generated"),
+        feed.feature_json().alias("feature"))
+
+
+def feature_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 37-field wire row of every feature of the usable documents, accepted or not."""
+    parsed = feed.parse_documents(tables.feed_documents(spark, tables_dir))
+    flat = feed.flatten_features(feed.explode_features(parsed))
+    return flat.select("doc_id", "feature_pos", *FIELD_NAMES)
+
+
+def coordinate_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of every feature split into longitude, latitude and depth (radius)."""
+    parsed = feed.parse_documents(tables.feed_documents(spark, tables_dir))
+    flat = feed.flatten_features(feed.explode_features(parsed).withColumn(
+        "n_coordinates",
+        F.size(F.expr(f"try_variant_get({feed._FEATURE}, '$.geometry.coordinates', "
+                      "'array<variant>')"))))
+    return flat.select("doc_id", "feature_pos", "geometry_coordinates", "longitude",
+                       "latitude", "radius",
+                       F.col("n_coordinates").cast("int").alias("n_coordinates"))
+
+
+def id_occurrence_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each id occurs in each fetch (metadata url and generated)."""
+    return documents.id_occurrence_counts(tables.feed_documents(spark, tables_dir))
+
+
+def distinct_id_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct ids per fetch."""
+    return documents.distinct_id_count(tables.feed_documents(spark, tables_dir))
+
+
+def document_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against actual feature count of each usable document."""
+    return documents.document_count_check(tables.feed_documents(spark, tables_dir))
+
+
+def feed_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata of every landed whole-day snapshot."""
+    docs = tables.feed_documents(spark, tables_dir).where(F.col("feed") == "daily")
+    return documents.snapshot_metadata(docs)
+
+
+def feed_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows of the window and daily feeds combined, every copy kept."""
+    rows = feed.accepted_rows(tables.feed_documents(spark, tables_dir))
+    window_rows = rows.where(F.col("feed") == "window")
+    daily_rows = rows.where(F.col("feed") == "daily")
+    return window_rows.unionByName(daily_rows).select(
+        "doc_id", "feature_pos", "feed", "id", "generated", "time", "updated", "mag", "status")
+
+
+def repeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents landed again with a byte-identical body, with their first landing."""
+    return documents.repeated_documents(tables.feed_documents(spark, tables_dir))
+
+
+def late_event_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids only the daily snapshots carry, by reason: late, negative or null magnitude."""
+    rows = feed.accepted_rows(tables.feed_documents(spark, tables_dir))
+    return documents.late_event_breakdown(rows)
+
+
+def document_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable document: features, accepted, rejected, distinct and already stored ids."""
+    return documents.document_load_stats(tables.feed_documents(spark, tables_dir),
+                                         _events(spark, tables_dir))
+
+
+def nested_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leaf of every usable document as (doc_id, path, value)."""
+    return documents.nested_flatten(tables.feed_documents(spark, tables_dir), spark)
