@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from temblor.functions.clocks import MICROS_PER_DAY
-from temblor.operators import analytics, documents, feed
+from temblor.operators import analytics, documents, feed, fetches, messages
 from temblor.operators.dedup import asc_nulls_last, first_copy
-from temblor.schema import FIELD_NAMES
+from temblor.schema import FIELD_NAMES, TABLE_COLUMNS
 from temblor.session import new_work_dir
 from temblor.sources import tables
 
@@ -246,3 +246,77 @@ def document_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nested_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every leaf of every usable document as (doc_id, path, value)."""
     return documents.nested_flatten(tables.feed_documents(spark, tables_dir), spark)
+
+
+# --------------------------------------------------------------------------- fetch log
+
+# The month the landed feeds cover, as the default planning range.
+PLAN_START = dt.datetime(2026, 4, 1, tzinfo=UTC)
+PLAN_END = dt.datetime(2026, 5, 1, tzinfo=UTC)
+
+
+def window_plan(spark: SparkSession, tables_dir: str, start: dt.datetime = PLAN_START,
+                end: dt.datetime = PLAN_END) -> DataFrame:
+    """Due 5-minute windows in [start, end) that no fetch has loaded, with attempt counts."""
+    return fetches.window_plan(tables.fetch_attempts(spark, tables_dir), start, end)
+
+
+def missing_window_requests(spark: SparkSession, tables_dir: str,
+                            start: dt.datetime = PLAN_START,
+                            end: dt.datetime = PLAN_END) -> DataFrame:
+    """Catch-up request URLs for every due window not loaded yet."""
+    return fetches.missing_window_requests(tables.fetch_attempts(spark, tables_dir),
+                                           start, end)
+
+
+def request_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed service request URL of every window fetch attempt."""
+    return fetches.attempt_urls(tables.fetch_attempts(spark, tables_dir))
+
+
+def fetch_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows fetched more than once: attempts, failures and final state."""
+    return fetches.retry_report(tables.fetch_attempts(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- messages
+
+def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message decoded into the 37 wire fields, with its raw text."""
+    return messages.decoded(tables.quake_messages(spark, tables_dir)).select(
+        "msg_offset", *FIELD_NAMES, "raw")
+
+
+def epoch_ms_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three clocks of every decodable message as whole-second UTC timestamps."""
+    return messages.clocks(messages.decoded(tables.quake_messages(spark, tables_dir)))
+
+
+def typed_event_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decodable messages in the 38 typed columns of the event table."""
+    rows = messages.typed_rows(messages.decoded(tables.quake_messages(spark, tables_dir)))
+    return rows.select("msg_offset", *TABLE_COLUMNS)
+
+
+def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that cannot load, with reason and raw text."""
+    return messages.rejects(tables.quake_messages(spark, tables_dir))
+
+
+def new_events_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages whose id is not stored (null ids kept)."""
+    return messages.new_events_anti_join(tables.quake_messages(spark, tables_dir),
+                                         _events(spark, tables_dir))
+
+
+def new_events_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five of the rows a topic load would append, smallest ids first."""
+    rows = messages.new_rows(tables.quake_messages(spark, tables_dir),
+                             _events(spark, tables_dir))
+    return messages.preview(rows)
+
+
+def stale_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events with a newer revision on the topic than any stored version."""
+    return messages.stale_revisions(_events(spark, tables_dir),
+                                    tables.quake_messages(spark, tables_dir))
