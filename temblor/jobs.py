@@ -17,8 +17,13 @@ from temblor.functions.clocks import MICROS_PER_DAY
 from temblor.operators import analytics, documents, feed, fetches, messages
 from temblor.operators.dedup import asc_nulls_last, first_copy
 from temblor.schema import FIELD_NAMES, TABLE_COLUMNS
-from temblor.session import new_work_dir
+from temblor.functions.codec import encode_event
+from temblor.plans import producer
+from temblor.session import new_work_dir, stream_source
 from temblor.sources import tables
+from temblor.sources.event_table import EventTable
+from temblor.sources.messages import read_message_folder, write_messages
+from temblor.streaming import topic
 
 UTC = dt.timezone.utc
 
@@ -320,3 +325,49 @@ def stale_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events with a newer revision on the topic than any stored version."""
     return messages.stale_revisions(_events(spark, tables_dir),
                                     tables.quake_messages(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- sinks and streams
+
+def event_table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every stored row to a new, empty date-partitioned event table; read it back."""
+    table = EventTable(spark, f"{new_work_dir(spark, 'append')}/events")
+    table.reset()
+    table.append(_events(spark, tables_dir))
+    return table.scan()
+
+
+def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row as a UTF-8 JSON message, written to a message folder and read back."""
+    events = _events(spark, tables_dir)
+    folder = f"{new_work_dir(spark, 'republish')}/messages"
+    write_messages(events.select(encode_event(events).alias("value")), folder)
+    return read_message_folder(spark, folder)
+
+
+def message_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-null message value, written keyless to a new message folder and read back."""
+    values = tables.quake_messages(spark, tables_dir).where(F.col("value").isNotNull())
+    folder = f"{new_work_dir(spark, 'publish')}/messages"
+    write_messages(values, folder)
+    return read_message_folder(spark, folder)
+
+
+def feed_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One keyless JSON message per accepted feature of every landed document."""
+    work = new_work_dir(spark, "produce")
+    return producer.publish_features(spark, tables.feed_documents(spark, tables_dir),
+                                     f"{work}/messages", work)
+
+
+def message_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic read as a stream from the earliest offset, every record kept."""
+    work = new_work_dir(spark, "subscribe")
+    return topic.subscribe(spark, stream_source(tables_dir, "quake_messages"), work)
+
+
+def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One drain of the topic from a fresh checkpoint: every available message, then stop."""
+    work = new_work_dir(spark, "drain")
+    return topic.drain(spark, stream_source(tables_dir, "quake_messages"), work,
+                       f"{work}/checkpoint")

@@ -69,3 +69,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_source(tables_dir: str, name: str) -> str:
+    """A path a file stream can read for a named table: its folder, or a glob of its file."""
+    path = table_path(tables_dir, name)
+    local = path.removeprefix("file:")
+    if "://" not in path and not os.path.isdir(local):
+        return path + "*"
+    return path
