@@ -18,7 +18,7 @@ from temblor.operators import analytics, documents, feed, fetches, messages
 from temblor.operators.dedup import asc_nulls_last, first_copy
 from temblor.schema import FIELD_NAMES, TABLE_COLUMNS
 from temblor.functions.codec import encode_event
-from temblor.plans import producer
+from temblor.plans import dashboard, producer
 from temblor.session import new_work_dir, stream_source
 from temblor.sources import tables
 from temblor.sources.event_table import EventTable
@@ -371,3 +371,9 @@ def stream_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "drain")
     return topic.drain(spark, stream_source(tables_dir, "quake_messages"), work,
                        f"{work}/checkpoint")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five dashboard results from one scan of the event table, with their row counts."""
+    return dashboard.refresh(spark, _events(spark, tables_dir),
+                             f"{new_work_dir(spark, 'dashboard')}/results")
