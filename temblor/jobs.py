@@ -250,7 +250,7 @@ def document_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nested_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every leaf of every usable document as (doc_id, path, value)."""
-    return documents.nested_flatten(tables.feed_documents(spark, tables_dir), spark)
+    return documents.nested_flatten(tables.feed_documents(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------- fetch log

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from temblor.operators import feed
@@ -126,38 +126,50 @@ def document_load_stats(documents: DataFrame, stored: DataFrame) -> DataFrame:
         F.coalesce("n_stored", zero).alias("n_stored"))
 
 
-def nested_flatten(documents: DataFrame, spark: SparkSession) -> DataFrame:
-    """Every leaf of every usable document body as ``(doc_id, path, value)``.
+def json_leaves(values: DataFrame, key: str, variant: str, compat: bool = False) -> DataFrame:
+    """Every leaf of a Variant column as ``(key, path, value)``.
+
+    ``compat=True`` drops scalars that sit directly inside an array (such as coordinates),
+    as the old flattener did.
 
     The path joins object keys and array positions from the root with ``_``. Leaves are
-    scalars, JSON null included; empty objects and arrays give no row. The walk goes one
-    nesting level per step; each step's values are checkpointed to the shared checkpoint
-    folder, so no step recomputes the ones before it, and the walk stops when a level has no
-    containers left.
+    scalars, JSON null included; empty objects and arrays give no row; colliding paths stay
+    separate rows. The walk goes one nesting level per step; each step's values are
+    checkpointed to the shared checkpoint folder, so no step recomputes the ones before it,
+    and the walk stops when a level has no containers left.
     """
+    spark = values.sparkSession
     checkpoint_root(spark)
-    frontier = (feed.parse_documents(documents).where("usable")
-                .select("doc_id", F.lit(None).cast("string").alias("path"),
-                        F.col(feed._DOC).alias("v")))
+    frontier = values.select(F.col(key).alias("_key"), F.lit(None).cast("string").alias("path"),
+                             F.col(variant).alias("v"))
     leaves = []
     while True:
         children = spark.sql(
-            "SELECT f.doc_id, f.path, x.pos, x.key, x.value "
+            "SELECT f._key, f.path, x.pos, x.key, x.value "
             "FROM {frontier} AS f, LATERAL variant_explode(f.v) AS x", frontier=frontier)
         step = F.coalesce(F.col("key"), F.col("pos").cast("string"))
         children = children.select(
-            "doc_id",
+            "_key",
             F.when(F.col("path").isNull(), step)
             .otherwise(F.concat(F.col("path"), F.lit("_"), step)).alias("path"),
             F.col("value").alias("v"),
+            F.col("key").isNull().alias("in_array"),
             F.expr("schema_of_variant(value)").alias("kind")).checkpoint()
         container = F.col("kind").startswith("OBJECT") | F.col("kind").startswith("ARRAY")
-        leaves.append(children.where(~container).select(
-            "doc_id", "path", F.expr("variant_get(v, '$', 'string')").alias("value")))
-        frontier = children.where(container).select("doc_id", "path", "v")
+        leaf = ~container & ~F.col("in_array") if compat else ~container
+        leaves.append(children.where(leaf).select(
+            F.col("_key").alias(key), "path",
+            F.expr("variant_get(v, '$', 'string')").alias("value")))
+        frontier = children.where(container).select("_key", "path", "v")
         if frontier.isEmpty():
             break
     out = leaves[0]
     for more in leaves[1:]:
         out = out.unionByName(more)
     return out
+
+
+def nested_flatten(documents: DataFrame, compat: bool = False) -> DataFrame:
+    """Every leaf of every usable document body as ``(doc_id, path, value)``."""
+    usable = feed.parse_documents(documents).where("usable")
+    return json_leaves(usable, "doc_id", feed._DOC, compat)
