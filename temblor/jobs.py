@@ -17,7 +17,9 @@ from temblor.functions.clocks import MICROS_PER_DAY
 from temblor.operators import analytics, documents, feed, fetches, messages
 from temblor.operators.dedup import asc_nulls_last, first_copy
 from temblor.schema import FIELD_NAMES, TABLE_COLUMNS
+from temblor.functions.clocks import utc_hour as utc_hour_of
 from temblor.functions.codec import encode_event
+from temblor.functions.text import hour_label as label_of_hour
 from temblor.plans import dashboard, producer
 from temblor.session import new_work_dir, stream_source
 from temblor.sources import tables
@@ -377,3 +379,10 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five dashboard results from one scan of the event table, with their row counts."""
     return dashboard.refresh(spark, _events(spark, tables_dir),
                              f"{new_work_dir(spark, 'dashboard')}/results")
+
+
+def hour_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id, UTC hour and chart label (``07:00 - 07:59``) of every stored row with a time."""
+    events = _events(spark, tables_dir).where(F.col("time").isNotNull())
+    return events.select("id", utc_hour_of("time").alias("utc_hour"),
+                         label_of_hour(utc_hour_of("time")).alias("hour_label"))
