@@ -43,7 +43,9 @@ def decode_messages(df: DataFrame, value: str = "value", compat: bool = False) -
     raw = F.col(value).cast("string")
     parsed = F.from_json(raw, schema, {"mode": "PERMISSIVE",
                                       "columnNameOfCorruptRecord": _CORRUPT})
-    out = df.withColumn("raw", raw).withColumn("_msg", parsed)
+    # The parsed struct comes out of a one-element generator so that filters on
+    # ``decodable`` cannot be pushed below it with the parse inlined (and run twice).
+    out = df.withColumn("raw", raw).select("*", F.explode(F.array(parsed)).alias("_msg"))
     # from_json flags both malformed text and a field of the wrong type; only the first
     # needs the (rarely taken) second look at the top-level keys.
     is_object = (

@@ -41,18 +41,33 @@ def hourly_distribution(events: DataFrame) -> DataFrame:
             .select("hour", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events")))
 
 
+# Peak flags and axis bounds compare each bucket of an already aggregated distribution with
+# the distribution's maximum. The window below gathers that aggregate in one partition; it is
+# bounded by the bucket domain (24 hours, or the distinct magnitudes at the scale's 0.01
+# resolution), never by the number of events, and the distribution is computed only once.
+def _whole():
+    return Window.partitionBy()
+
+
 def peak_flag(dist: DataFrame, count_col: str = "n_events") -> DataFrame:
     """Add ``is_peak``: the bucket's count equals the largest count (ties all true)."""
-    top = dist.agg(F.max(count_col)).scalar()
+    top = F.max(count_col).over(_whole())
     return dist.withColumn("is_peak", F.coalesce(F.col(count_col) == top, F.lit(False)))
 
 
 def upper_bound(dist: DataFrame, count_col: str = "n_events") -> DataFrame:
     """Add ``upper_bound`` = m + m / 10 (double), m the largest count."""
-    m = dist.agg(F.max(count_col).cast("double")).scalar()
+    m = F.max(count_col).over(_whole()).cast("double")
     return dist.withColumn("upper_bound", m + m / 10)
 
 
+def chart(dist: DataFrame, count_col: str = "n_events") -> DataFrame:
+    """Add both ``is_peak`` and ``upper_bound`` from one pass over the distribution."""
+    m = F.max(count_col).over(_whole())
+    return dist.select("*", F.coalesce(F.col(count_col) == m, F.lit(False)).alias("is_peak"),
+                       (m.cast("double") + m.cast("double") / 10).alias("upper_bound"))
+
+
 def normalized_mag(events: DataFrame) -> DataFrame:
     """Rows with a real magnitude (not null, not NaN), -0.0 written as 0.0."""
     mag = F.col("mag")
@@ -67,13 +82,22 @@ def magnitude_distribution(events: DataFrame) -> DataFrame:
 
 
 def distribution_upper_bound(events: DataFrame) -> DataFrame:
-    """One row: each distribution's axis bound, its largest count plus a tenth."""
-    hourly = hourly_distribution(events).agg(F.max("n_events").cast("double").alias("m"))
-    mags = magnitude_distribution(events).agg(F.max("n_events").cast("double").alias("k"))
-    h = hourly.scalar()
-    k = mags.scalar()
-    return events.sparkSession.range(1).select(
-        (h + h / 10).alias("hourly_bound"), (k + k / 10).alias("magnitude_bound"))
+    """One row: each distribution's axis bound, its largest count plus a tenth.
+
+    Both distributions come from one scan and one shuffle, as two grouping sets.
+    """
+    mag = F.col("mag")
+    rows = events.select(
+        F.when(F.col("time").isNotNull(), utc_hour("time")).alias("hour"),
+        F.when(mag.isNotNull() & ~F.isnan(mag), F.when(mag == 0, F.lit(0.0)).otherwise(mag))
+        .alias("m"))
+    sets = (rows.groupingSets([["hour"], ["m"]], "hour", "m")
+            .agg(F.count(F.lit(1)).alias("n"), F.grouping("hour").alias("by_mag")))
+    h = F.max(F.when(~F.col("by_mag").cast("boolean") & F.col("hour").isNotNull(), F.col("n")))
+    k = F.max(F.when(F.col("by_mag").cast("boolean") & F.col("m").isNotNull(), F.col("n")))
+    h = F.coalesce(h, F.lit(0)).cast("double")
+    k = k.cast("double")
+    return sets.agg((h + h / 10).alias("hourly_bound"), (k + k / 10).alias("magnitude_bound"))
 
 
 def distinct_magnitudes(events: DataFrame) -> DataFrame:
@@ -117,15 +141,14 @@ def utc_hours(events: DataFrame) -> DataFrame:
 
 def hourly_chart(events: DataFrame) -> DataFrame:
     """The 24-row hourly chart: label, count, peak flag and axis bound."""
-    dist = hourly_distribution(events)
-    out = upper_bound(peak_flag(dist))
+    out = chart(hourly_distribution(events))
     return out.select("hour", hour_label("hour").alias("hour_label"), "n_events", "is_peak",
                       "upper_bound")
 
 
 def magnitude_chart(events: DataFrame) -> DataFrame:
     """The magnitude chart: count per exact magnitude, peak flag and axis bound."""
-    return upper_bound(peak_flag(magnitude_distribution(events)))
+    return chart(magnitude_distribution(events))
 
 
 def window_event_counts(events: DataFrame, minutes: int = 5) -> DataFrame:

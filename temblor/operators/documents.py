@@ -49,7 +49,7 @@ def snapshot_metadata(snapshots: DataFrame) -> DataFrame:
     ``parsed`` is true when the snapshot landed with HTTP 200 and its body is one JSON object
     holding a ``metadata`` object. Values that cannot be read are null.
     """
-    parsed = snapshots.withColumn(feed._DOC, F.expr("try_parse_json(body)"))
+    parsed = feed.parsed_once(snapshots, F.expr("try_parse_json(body)"), feed._DOC)
     meta_kind = F.expr(f"schema_of_variant(variant_get({feed._DOC}, '$.metadata'))")
     ok = (F.col("http_status") == 200) & meta_kind.startswith("OBJECT")
     features = F.expr(f"try_variant_get({feed._DOC}, '$.features', 'array<variant>')")

@@ -44,9 +44,19 @@ def _get(variant: str, path: str, dtype: str) -> Column:
     return value
 
 
+def parsed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, computed exactly once per row.
+
+    The value comes out of a one-element generator, so filters on anything derived from it
+    stay above the generator: the optimizer cannot inline a costly parse into a pushed-down
+    filter and evaluate it again there.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``_doc`` (the parsed body) and ``usable`` to landed feed documents."""
-    parsed = docs.withColumn(_DOC, F.expr("try_parse_json(body)"))
+    parsed = parsed_once(docs, F.expr("try_parse_json(body)"), _DOC)
     usable = (F.col("http_status") == 200) & F.col(_DOC).isNotNull()
     for key in METADATA_KEYS:
         usable = usable & _has(_DOC, f"$.metadata.{key}")
@@ -130,7 +140,12 @@ def document_metadata(parsed: DataFrame) -> DataFrame:
 
 def accepted_rows(documents: DataFrame, compat: bool = False) -> DataFrame:
     """Flattened wire rows of the accepted features, keyed by ``doc_id`` and ``feature_pos``."""
-    checked = check_features(parse_documents(documents))
+    return accepted_of(parse_documents(documents), compat)
+
+
+def accepted_of(parsed: DataFrame, compat: bool = False) -> DataFrame:
+    """``accepted_rows`` of documents already passed through ``parse_documents``."""
+    checked = check_features(parsed)
     return flatten_features(checked.where(F.col("reason").isNull()), compat)
 
 
@@ -138,15 +153,24 @@ def rejections(documents: DataFrame) -> DataFrame:
     """Rejected documents (``feature_pos`` null) and features, with reason and raw text.
 
     ``raw`` is the body for a rejected document and the feature's JSON for a feature; this is
-    the quarantine output of every loader.
+    the quarantine output of every loader. Documents are parsed once: an unusable document
+    explodes to a single row of nulls, which becomes its ``bad_document`` row.
     """
-    parsed = parse_documents(documents)
-    bad_docs = parsed.where(~F.col("usable")).select(
-        "doc_id", F.lit(None).cast("int").alias("feature_pos"),
-        F.lit(BAD_DOCUMENT).alias("reason"), F.col("body").alias("raw"))
-    bad_features = check_features(parsed).where(F.col("reason").isNotNull()).select(
-        "doc_id", "feature_pos", "reason", feature_json().alias("raw"))
-    return bad_docs.unionByName(bad_features)
+    return rejections_of(parse_documents(documents))
+
+
+def rejections_of(parsed: DataFrame) -> DataFrame:
+    """``rejections`` of documents already passed through ``parse_documents``."""
+    features = F.when(F.col("usable"),
+                      F.expr(f"try_variant_get({_DOC}, '$.features', 'array<variant>')"))
+    rows = parsed.select("doc_id", "usable", "body",
+                         F.posexplode_outer(features).alias("feature_pos", _FEATURE))
+    reason = (F.when(~F.col("usable"), F.lit(BAD_DOCUMENT))
+              .when(F.col("feature_pos").isNotNull(), feature_reason()))
+    raw = F.when(~F.col("usable"), F.col("body")).otherwise(feature_json())
+    return (rows.select("doc_id", F.col("feature_pos").cast("int").alias("feature_pos"),
+                        reason.alias("reason"), raw.alias("raw"))
+            .where(F.col("reason").isNotNull()))
 
 
 def window_filter(rows: DataFrame) -> DataFrame:

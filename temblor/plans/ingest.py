@@ -13,6 +13,7 @@ Staged folders are written with ``overwrite`` per batch, so a retried batch star
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +26,15 @@ from temblor.sources.event_table import EventTable
 WINDOW, DAILY = "window", "daily"
 
 
-def document_rows(documents: DataFrame, window_filter: bool = True,
+def document_rows(parsed: DataFrame, window_filter: bool = True,
                   compat: bool = False) -> DataFrame:
-    """Table-form rows of the accepted features, with ``doc_id`` and ``feature_pos``.
+    """Table-form rows of the accepted features of parsed documents (``feed.parse_documents``),
+    with ``doc_id`` and ``feature_pos``.
 
     With ``window_filter`` the rows of window documents are held to their own window and
     magnitude floor; daily rows are never filtered.
     """
-    rows = feed.accepted_rows(documents, compat)
+    rows = feed.accepted_of(parsed, compat)
     if window_filter:
         rows = feed.window_filter(rows.where(F.col("feed") == WINDOW)).unionByName(
             rows.where(F.col("feed") != WINDOW))
@@ -42,25 +44,27 @@ def document_rows(documents: DataFrame, window_filter: bool = True,
     return to_table_form(rows)
 
 
-def document_candidates(documents: DataFrame, window_filter: bool = True,
+def document_candidates(parsed: DataFrame, window_filter: bool = True,
                         compat: bool = False) -> DataFrame:
     """One row per id: earliest generated, then updated (ms, nulls last), doc_id, position."""
     order = [*asc_nulls_last("_generated_ms"), *asc_nulls_last("_updated_ms"),
              F.col("doc_id"), F.col("feature_pos")]
-    return first_copy(document_rows(documents, window_filter, compat), "id", order)
+    return first_copy(document_rows(parsed, window_filter, compat), "id", order)
 
 
-def message_candidates(batch: DataFrame, compat: bool = False) -> DataFrame:
+def message_candidates(batch: DataFrame, compat: bool = False,
+                       decoded: DataFrame | None = None) -> DataFrame:
     """Rows a message batch offers for loading.
 
     By default: one row per non-null id, its first copy. With ``compat=True``, the old
     loader's rows: every decodable message as decoded in compatibility mode and every
-    undecodable one as an all-null row, copies kept.
+    undecodable one as an all-null row, copies kept. ``decoded`` reuses an earlier
+    ``messages.decoded(batch, compat)``.
     """
+    dec = decoded if decoded is not None else messages.decoded(batch, compat=compat)
     if not compat:
-        rows = messages.typed_rows(messages.decoded(batch)).where(F.col("id").isNotNull())
+        rows = messages.typed_rows(dec).where(F.col("id").isNotNull())
         return messages.first_copy_per_id(rows)
-    dec = messages.decoded(batch, compat=True)
     wire = dec.select(*[F.when(F.col("decodable"), F.col(c)).alias(c) for c in FIELD_NAMES])
     return to_table_form(wire)
 
@@ -86,9 +90,17 @@ def append_new(spark: SparkSession, table: EventTable, candidates: DataFrame,
 
 def load_document_batch(spark: SparkSession, documents: DataFrame, table: EventTable,
                         staging: str, window_filter: bool = True) -> DataFrame:
-    """Quarantine the rejects of a batch of landed documents and load its new events."""
-    feed.rejections(documents).write.mode("overwrite").parquet(f"{staging}/quarantine")
-    return append_new(spark, table, document_candidates(documents, window_filter), staging)
+    """Quarantine the rejects of a batch of landed documents and load its new events.
+
+    The parsed batch is kept (memory, spilling to disk) while both outputs are written, so
+    every body is parsed once.
+    """
+    parsed = feed.parse_documents(documents).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        feed.rejections_of(parsed).write.mode("overwrite").parquet(f"{staging}/quarantine")
+        return append_new(spark, table, document_candidates(parsed, window_filter), staging)
+    finally:
+        parsed.unpersist()
 
 
 def load_message_batch(spark: SparkSession, batch: DataFrame, table: EventTable,
@@ -96,10 +108,17 @@ def load_message_batch(spark: SparkSession, batch: DataFrame, table: EventTable,
     """Send a batch's unloadable messages to the rejects output and load its new events.
 
     In compatibility mode nothing is rejected: unloadable messages become all-null rows.
+    The decoded batch is kept while both outputs are written, so each value is parsed once.
     """
-    if not compat:
-        messages.rejects(batch).write.mode("overwrite").parquet(f"{staging}/rejects")
-    return append_new(spark, table, message_candidates(batch, compat), staging)
+    dec = messages.decoded(batch, compat=compat).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not compat:
+            rejected = messages.reject_reason(dec).where(F.col("reason").isNotNull())
+            rejected.select("msg_offset", "reason", "raw").write.mode("overwrite").parquet(
+                f"{staging}/rejects")
+        return append_new(spark, table, message_candidates(batch, compat, dec), staging)
+    finally:
+        dec.unpersist()
 
 
 def compact(spark: SparkSession, table: EventTable, staging: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from temblor.functions.codec import encode_event
@@ -17,12 +18,14 @@ def publish_features(spark: SparkSession, documents: DataFrame, target: str, wor
     consumers deduplicate. The messages are staged with their document and position first,
     so the returned rows are exactly the ones sent.
     """
-    feed.rejections(documents).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    rows = feed.accepted_rows(documents)
+    parsed = feed.parse_documents(documents).persist(StorageLevel.MEMORY_AND_DISK)
+    feed.rejections_of(parsed).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+    rows = feed.accepted_of(parsed)
     out = rows.select("doc_id", "feature_pos",
                       encode_event(rows, clocks_as_timestamps=False).alias("value"))
     staged_path = f"{work_dir}/produced"
     out.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema("doc_id bigint, feature_pos int, value binary").parquet(staged_path)
+    parsed.unpersist()
     write_messages(staged, target, kafka_servers)
     return staged
