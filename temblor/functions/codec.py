@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from temblor.functions.clocks import epoch_ms_to_timestamp, timestamp_to_epoch_ms, utc_date
 from temblor.schema import CLOCKS, FIELD_NAMES, FIELDS, wire_schema
+from temblor.session import spread
 
 _CORRUPT = "_unparsed"
 
@@ -45,7 +46,7 @@ def decode_messages(df: DataFrame, value: str = "value", compat: bool = False) -
                                       "columnNameOfCorruptRecord": _CORRUPT})
     # The parsed struct comes out of a one-element generator so that filters on
     # ``decodable`` cannot be pushed below it with the parse inlined (and run twice).
-    out = df.withColumn("raw", raw).select("*", F.explode(F.array(parsed)).alias("_msg"))
+    out = spread(df).withColumn("raw", raw).select("*", F.explode(F.array(parsed)).alias("_msg"))
     # from_json flags both malformed text and a field of the wrong type; only the first
     # needs the (rarely taken) second look at the top-level keys.
     is_object = (

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this many distinct incoming ids, the insert-if-absent check shuffles both sides
-# instead of broadcasting the incoming ids to the scan of the stored table.
-BROADCAST_ID_LIMIT = 2_000_000
+# Above this many incoming ids (about 50 MB of broadcast keys), the insert-if-absent check
+# shuffles both sides instead of broadcasting the incoming ids to the stored-table scan.
+BROADCAST_ID_LIMIT = 1_000_000
 
 
 def asc_nulls_last(c: str | Column) -> list[Column]:
@@ -54,11 +54,13 @@ def drop_stored(incoming: DataFrame, stored: DataFrame, key: str = "id",
     ``stored`` is any DataFrame with the key column (copies are fine). When the number of
     distinct incoming ids is known and at most ``BROADCAST_ID_LIMIT``, the ids are broadcast
     to a semi-join over the stored column and the few hits are broadcast back to an
-    anti-join. Otherwise both sides are shuffled by key in a plain anti-join (a backfill).
+    anti-join. Otherwise both sides are shuffled by key in a plain anti-join (a backfill);
+    stored copies are collapsed first (partial aggregation, in the same hash partitioning as
+    the join), so an id stored many times cannot skew a join task.
     """
     if n_incoming_ids is not None and n_incoming_ids <= BROADCAST_ID_LIMIT:
         ids = incoming.select(key).where(F.col(key).isNotNull()).distinct()
         hits = stored_hits(stored, ids, key)
         return incoming.join(F.broadcast(hits), key, "left_anti").select(*incoming.columns)
-    known = stored.select(key).where(F.col(key).isNotNull())
+    known = stored.select(key).where(F.col(key).isNotNull()).distinct()
     return incoming.join(known, key, "left_anti").select(*incoming.columns)

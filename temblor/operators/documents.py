@@ -86,7 +86,7 @@ def late_event_breakdown(rows: DataFrame) -> DataFrame:
     category from its daily copy with the greatest ``updated`` (nulls lowest), then the
     greatest doc_id and position.
     """
-    window_ids = rows.where(F.col("feed") == "window").select("id")
+    window_ids = rows.where(F.col("feed") == "window").select("id").distinct()
     daily = rows.where(F.col("feed") == "daily").select("id", "updated", "doc_id",
                                                         "feature_pos", "mag")
     only_daily = daily.join(window_ids, "id", "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from temblor.schema import FEATURE_KEYS, FIELDS, METADATA_KEYS, PROPERTY_KEYS
+from temblor.session import spread
 
 BAD_DOCUMENT = "bad_document"
 MISSING_KEY = "missing_key"
@@ -56,7 +57,7 @@ def parsed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``_doc`` (the parsed body) and ``usable`` to landed feed documents."""
-    parsed = parsed_once(docs, F.expr("try_parse_json(body)"), _DOC)
+    parsed = parsed_once(spread(docs), F.expr("try_parse_json(body)"), _DOC)
     usable = (F.col("http_status") == 200) & F.col(_DOC).isNotNull()
     for key in METADATA_KEYS:
         usable = usable & _has(_DOC, f"$.metadata.{key}")

@@ -78,3 +78,17 @@ def stream_source(tables_dir: str, name: str) -> str:
     if "://" not in path and not os.path.isdir(local):
         return path + "*"
     return path
+
+
+def spread(df):
+    """Spread a DataFrame with fewer partitions than the cluster has cores, before costly
+    per-row work (parsing JSON documents and messages).
+
+    Parquet splits by row group, so a small table in one row group would be parsed by a single
+    task. Larger inputs already arrive in enough partitions and are left untouched, so the
+    round-robin shuffle only ever moves small inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
