@@ -10,17 +10,29 @@ from temblor.operators import feed
 from temblor.sources.messages import write_messages
 
 
+class RejectedInput(ValueError):
+    """Raised in compatibility mode when any document or feature breaks the feed contract."""
+
+
 def publish_features(spark: SparkSession, documents: DataFrame, target: str, work_dir: str,
-                     kafka_servers: str | None = None) -> DataFrame:
+                     kafka_servers: str | None = None, compat: bool = False) -> DataFrame:
     """Publish one message per accepted feature; quarantine rejected documents and features.
 
     Every copy is published (a feature repeated in a document, a document landed twice);
     consumers deduplicate. The messages are staged with their document and position first,
-    so the returned rows are exactly the ones sent.
+    so the returned rows are exactly the ones sent. ``compat=True`` behaves like the original
+    producer: any rejected document or feature stops the run before anything is sent, and
+    the published rows take the feature wrapper's ``type``.
     """
     parsed = feed.parse_documents(documents).persist(StorageLevel.MEMORY_AND_DISK)
-    feed.rejections_of(parsed).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    rows = feed.accepted_of(parsed)
+    quarantine = f"{work_dir}/quarantine"
+    feed.rejections_of(parsed).write.mode("overwrite").parquet(quarantine)
+    if compat:
+        first = spark.read.parquet(quarantine).limit(1).collect()
+        if first:
+            parsed.unpersist()
+            raise RejectedInput(f"document {first[0].doc_id}: {first[0].reason}")
+    rows = feed.accepted_of(parsed, compat)
     out = rows.select("doc_id", "feature_pos",
                       encode_event(rows, clocks_as_timestamps=False).alias("value"))
     staged_path = f"{work_dir}/produced"

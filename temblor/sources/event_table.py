@@ -31,18 +31,21 @@ class EventTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def exists(self) -> bool:
+    def _read(self) -> DataFrame | None:
         try:
-            self.spark.read.schema(table_schema()).parquet(self.path).limit(0).collect()
-            return True
+            return self.spark.read.schema(table_schema()).parquet(self.path)
         except AnalysisException:
-            return False
+            return None
+
+    def exists(self) -> bool:
+        """Whether the table's folder exists (resolving the path lists files; no job runs)."""
+        return self._read() is not None
 
     def scan(self) -> DataFrame:
         """Every stored row with the fixed 38-column schema; a missing table reads as empty."""
-        if not self.exists():
+        df = self._read()
+        if df is None:
             return self.spark.createDataFrame([], table_schema())
-        df = self.spark.read.schema(table_schema()).parquet(self.path)
         return df.select(*TABLE_COLUMNS)
 
     def ids(self) -> DataFrame:

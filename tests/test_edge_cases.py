@@ -283,3 +283,33 @@ def test_first_copy_orders_nulls_last(spark):
                                "id string, g long, n int")
     got = first_copy(df, "id", asc_nulls_last("g")).first()
     assert (got.g, got.n) == (5, 2)
+
+
+def test_strict_producer_stops_on_a_bad_feature(spark, scratch):
+    import pytest
+
+    from temblor.plans import producer
+    bad = _feature(geometry={"coordinates": [1, 2]})
+    doc = _doc(spark, {"metadata": META, "features": [_feature(), bad]})
+    with pytest.raises(producer.RejectedInput):
+        producer.publish_features(spark, doc, f"{scratch}/topic", scratch, compat=True)
+    sent = producer.publish_features(spark, doc, f"{scratch}/topic2", f"{scratch}/w2")
+    assert sent.count() == 1
+
+
+def test_landed_files_read_as_documents(spark, sf001, scratch):
+    import os
+
+    from temblor.sources import tables
+    from temblor.sources.landing import read_landed_files
+    daily = [r for r in tables.feed_documents(spark, sf001).where("feed = 'daily'").collect()
+             if r.body is not None]
+    for r in daily:
+        with open(os.path.join(scratch, f"{r.doc_id}.geojson"), "w", encoding="utf-8") as fh:
+            fh.write(r.body)
+    landed = read_landed_files(spark, scratch)
+    assert sorted(r.body for r in landed.collect()) == sorted(r.body for r in daily)
+    metas = documents.snapshot_metadata(landed).collect()
+    assert all(m.parsed for m in metas)
+    assert sum(m.n_features for m in metas) == feed.check_features(
+        feed.parse_documents(landed)).count()
