@@ -9,11 +9,9 @@ the deduplication state, so even a replay from a fresh checkpoint adds no rows.
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from temblor.functions.clocks import utc_hour
 from temblor.plans import ingest
@@ -22,18 +20,17 @@ from temblor.sources.event_table import EventTable
 from temblor.sources.messages import stream_topic
 
 
-def _has_files(path_glob: str) -> bool:
-    if "://" in path_glob and not path_glob.startswith("file:"):
-        return True
-    return bool(glob.glob(path_glob.removeprefix("file:")))
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet at ``path`` (a folder or glob), or an empty frame when nothing is there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def batch_outputs(spark: SparkSession, work_dir: str, name: str = "new") -> DataFrame:
     """Rows every batch of a loader run staged under ``work_dir`` (e.g. what it appended)."""
-    pattern = f"{work_dir}/batches/*/{name}"
-    if not _has_files(pattern):
-        return spark.createDataFrame([], table_schema())
-    return spark.read.schema(table_schema()).parquet(pattern)
+    return _read_or_empty(spark, f"{work_dir}/batches/*/{name}", table_schema())
 
 
 def run_available(stream: DataFrame, process, checkpoint: str) -> None:
@@ -109,9 +106,6 @@ def live_hourly_counts(spark: SparkSession, loader_work_dir: str, work_dir: str,
              .trigger(availableNow=True).start())
     query.awaitTermination()
     hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
-    if not os.path.exists(result.removeprefix("file:")) and "://" not in result:
-        current = spark.createDataFrame([], "hour int, n_new bigint")
-    else:
-        current = spark.read.schema("hour int, n_new bigint").parquet(result)
+    current = _read_or_empty(spark, result, "hour int, n_new bigint")
     return hours.join(F.broadcast(current), "hour", "left").select(
         "hour", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"))
