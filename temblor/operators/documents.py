@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from temblor.operators import feed
 from temblor.operators.dedup import first_copy
-from temblor.session import checkpoint_root
 
 
 def fetch_features(documents: DataFrame) -> DataFrame:
@@ -126,47 +125,71 @@ def document_load_stats(documents: DataFrame, stored: DataFrame) -> DataFrame:
         F.coalesce("n_stored", zero).alias("n_stored"))
 
 
+# One walk step: an object becomes its members, an array its elements (paths extended with
+# the key or position), and a scalar stays as it is. Empty containers yield nothing.
+_STEP = """coalesce(
+  transform(map_entries(try_variant_get(v, '$', 'map<string,variant>')),
+            e -> named_struct('path', concat_ws('_', path, e.key), 'v', e.value,
+                              'in_array', false)),
+  transform(try_variant_get(v, '$', 'array<variant>'),
+            (x, i) -> named_struct('path', concat_ws('_', path, cast(i AS STRING)), 'v', x,
+                                   'in_array', true)),
+  array(named_struct('path', path, 'v', v, 'in_array', in_array)))"""
+_IS_CONTAINER = ("try_variant_get(v, '$', 'map<string,variant>') IS NOT NULL "
+                 "OR try_variant_get(v, '$', 'array<variant>') IS NOT NULL")
+
+
+def nesting_depth(schema: str) -> tuple[int, bool]:
+    """Container nesting depth of a ``schema_of_variant`` string, and whether it is exact.
+
+    Names in backquotes are skipped. A ``VARIANT`` element type means arrays mixed kinds of
+    values, so deeper nesting may hide behind it and the depth is only a lower bound.
+    """
+    depth = deepest = 0
+    quoted = False
+    plain = []
+    for ch in schema:
+        if ch == "`":
+            quoted = not quoted
+        elif not quoted:
+            plain.append(ch)
+            if ch == "<":
+                depth += 1
+                deepest = max(deepest, depth)
+            elif ch == ">":
+                depth -= 1
+    return deepest, "VARIANT" not in "".join(plain)
+
+
 def json_leaves(values: DataFrame, key: str, variant: str, compat: bool = False) -> DataFrame:
     """Every leaf of a Variant column as ``(key, path, value)``.
 
-    ``compat=True`` drops scalars that sit directly inside an array (such as coordinates),
-    as the old flattener did.
-
     The path joins object keys and array positions from the root with ``_``. Leaves are
     scalars, JSON null included; empty objects and arrays give no row; colliding paths stay
-    separate rows. The walk goes one nesting level per step; each step's values are
-    checkpointed to the shared checkpoint folder, so no step recomputes the ones before it,
-    and the walk stops when a level has no containers left.
+    separate rows. ``compat=True`` drops scalars that sit directly inside an array (such as
+    coordinates), as the old flattener did.
+
+    One aggregate (``schema_of_variant_agg``, combined map-side) finds how deep the values
+    nest; the walk is then that many generator steps in a single stage, with no shuffle and
+    nothing written in between. Only when mixed-kind arrays hide part of the structure does
+    it check for containers left after a round and continue.
     """
-    spark = values.sparkSession
-    checkpoint_root(spark)
-    frontier = values.select(F.col(key).alias("_key"), F.lit(None).cast("string").alias("path"),
-                             F.col(variant).alias("v"))
-    leaves = []
+    schema = values.agg(F.expr(f"schema_of_variant_agg({variant})")).first()[0]
+    if schema is None:
+        return values.sparkSession.createDataFrame(
+            [], f"{key} {values.schema[key].dataType.simpleString()}, path string, value string")
+    steps, exact = nesting_depth(schema)
+    rows = values.select(F.col(key), F.lit(None).cast("string").alias("path"),
+                         F.col(variant).alias("v"), F.lit(False).alias("in_array"))
     while True:
-        children = spark.sql(
-            "SELECT f._key, f.path, x.pos, x.key, x.value "
-            "FROM {frontier} AS f, LATERAL variant_explode(f.v) AS x", frontier=frontier)
-        step = F.coalesce(F.col("key"), F.col("pos").cast("string"))
-        children = children.select(
-            "_key",
-            F.when(F.col("path").isNull(), step)
-            .otherwise(F.concat(F.col("path"), F.lit("_"), step)).alias("path"),
-            F.col("value").alias("v"),
-            F.col("key").isNull().alias("in_array"),
-            F.expr("schema_of_variant(value)").alias("kind")).checkpoint()
-        container = F.col("kind").startswith("OBJECT") | F.col("kind").startswith("ARRAY")
-        leaf = ~container & ~F.col("in_array") if compat else ~container
-        leaves.append(children.where(leaf).select(
-            F.col("_key").alias(key), "path",
-            F.expr("variant_get(v, '$', 'string')").alias("value")))
-        frontier = children.where(container).select("_key", "path", "v")
-        if frontier.isEmpty():
+        for _ in range(max(steps, 1)):
+            rows = (rows.select(key, F.explode(F.expr(_STEP)).alias("n"))
+                    .select(key, "n.path", "n.v", "n.in_array"))
+        if exact or rows.where(F.expr(_IS_CONTAINER)).isEmpty():
             break
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.unionByName(more)
-    return out
+    if compat:
+        rows = rows.where(~F.col("in_array"))
+    return rows.select(key, "path", F.expr("variant_get(v, '$', 'string')").alias("value"))
 
 
 def nested_flatten(documents: DataFrame, compat: bool = False) -> DataFrame:

@@ -313,3 +313,16 @@ def test_landed_files_read_as_documents(spark, sf001, scratch):
     assert all(m.parsed for m in metas)
     assert sum(m.n_features for m in metas) == feed.check_features(
         feed.parse_documents(landed)).count()
+
+
+def test_json_leaves_mixed_arrays_walk_to_the_bottom(spark):
+    body = '{"c":[1,{"d":[{"e":{"f":2}}]}],"g":{}}'
+    df = spark.createDataFrame([(1, body)], "k long, j string").select(
+        "k", F.expr("parse_json(j)").alias("v"))
+    got = sorted((r.path, r.value) for r in documents.json_leaves(df, "k", "v").collect())
+    assert got == [("c_0", "1"), ("c_1_d_0_e_f", "2")]
+
+
+def test_nesting_depth():
+    assert documents.nesting_depth("OBJECT<a: OBJECT<b: BIGINT>>") == (2, True)
+    assert documents.nesting_depth("OBJECT<`a<b`: ARRAY<VARIANT>>") == (2, False)
