@@ -208,11 +208,34 @@ def stored_key_scan(events: DataFrame) -> DataFrame:
     return events.select("id").where(F.col("id").isNotNull()).distinct()
 
 
+def row_digest(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's values, equal exactly when the rows are equal (nulls equal nulls).
+
+    Doubles are written with ``-0.0`` as ``0.0`` (they compare equal), arrays element by
+    element, and nulls explicitly, so the text is a faithful encoding of the row.
+    """
+    def norm(field):
+        c = F.col(field.name)
+        if field.dataType.simpleString() == "double":
+            return F.when(c == 0, F.lit(0.0)).otherwise(c).alias(field.name)
+        if field.dataType.simpleString() == "array<double>":
+            return F.transform(c, lambda x: F.when(x == 0, F.lit(0.0)).otherwise(x)).alias(
+                field.name)
+        return c
+    text = F.to_json(F.struct(*[norm(f) for f in df.schema.fields]),
+                     {"ignoreNullFields": "false"})
+    return F.sha2(text, 256)
+
+
 def stored_duplicate_ids(events: DataFrame) -> DataFrame:
-    """Ids stored in more than one row, with row count and number of distinct versions."""
-    row = F.struct(*[F.col(c) for c in events.columns])
+    """Ids stored in more than one row, with row count and number of distinct versions.
+
+    Versions are told apart by a digest of the whole row, so the shuffle carries about 40
+    bytes per row instead of the row itself.
+    """
     versions = (events.where(F.col("id").isNotNull())
-                .groupBy("id", row.alias("_row")).agg(F.count(F.lit(1)).alias("n")))
+                .select("id", row_digest(events).alias("_digest"))
+                .groupBy("id", "_digest").agg(F.count(F.lit(1)).alias("n")))
     return (versions.groupBy("id")
             .agg(F.sum("n").cast("long").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_versions"))

@@ -1,42 +1,62 @@
-"""The dashboard refresh: all five dashboard results from one scan of the event table."""
+"""The dashboard refresh: all five dashboard results in one job over the event table.
+
+The three aggregates (freshness, hourly chart, magnitude chart) come from a single scan and a
+single shuffle, as grouping sets of one aggregation; the map points and the recent entries
+each read only the columns they show. Nothing the size of the table is cached or collected.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from temblor.functions.clocks import utc_hour
+from temblor.functions.text import hour_label
 from temblor.operators import analytics
 
-# Columns any dashboard result reads; the scan prunes everything else.
-DASHBOARD_COLUMNS = ("generated", "metadata_url", "metadata_title", "title", "time", "mag",
-                     "geometry_coordinates", "latitude", "longitude", "id")
+
+def aggregates(events: DataFrame) -> DataFrame:
+    """Counts per UTC hour, per exact magnitude and overall (with the latest generated)."""
+    mag = F.col("mag")
+    rows = events.select(
+        F.when(F.col("time").isNotNull(), utc_hour("time")).alias("hour"),
+        F.when(mag.isNotNull() & ~F.isnan(mag), F.when(mag == 0, F.lit(0.0)).otherwise(mag))
+        .alias("mag"),
+        "generated")
+    return (rows.groupingSets([[], ["hour"], ["mag"]], "hour", "mag")
+            .agg(F.count(F.lit(1)).alias("n_events"), F.max("generated").alias("latest"),
+                 F.grouping_id().alias("set")))
 
 
 def dashboard_results(events: DataFrame) -> dict[str, DataFrame]:
     """The five results: freshness, map points, hourly chart, magnitude chart, recent rows."""
+    agg = aggregates(events)
+    # grouping_id: 3 = overall, 1 = per hour, 2 = per magnitude.
+    overall = agg.where(F.col("set") == 3).select(
+        F.col("latest").alias("latest_generated"), (F.col("n_events") > 0).alias("has_rows"))
+    hours = events.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
+    per_hour = agg.where((F.col("set") == 1) & F.col("hour").isNotNull()).select(
+        "hour", "n_events")
+    hourly = hours.join(F.broadcast(per_hour), "hour", "left").select(
+        "hour", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"))
+    hourly = analytics.chart(hourly).select(
+        "hour", hour_label("hour").alias("hour_label"), "n_events", "is_peak", "upper_bound")
+    per_mag = agg.where((F.col("set") == 2) & F.col("mag").isNotNull()).select(
+        "mag", "n_events")
     return {
-        "freshness": analytics.table_freshness(events),
+        "freshness": overall,
         "map_points": analytics.map_points(events),
-        "hourly_chart": analytics.hourly_chart(events),
-        "magnitude_chart": analytics.magnitude_chart(events),
+        "hourly_chart": hourly,
+        "magnitude_chart": analytics.chart(per_mag),
         "recent_entries": analytics.recent_entries(events),
     }
 
 
 def refresh(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
-    """Compute and write the five results; return one summary row per result.
-
-    The table is read once: the pruned projection is persisted (memory, spilling to disk)
-    while the five results are written, so the history is not scanned five times. A lost
-    executor only costs recomputing its partitions from the scan.
-    """
-    base = events.select(*DASHBOARD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        summary = []
-        for name, result in dashboard_results(base).items():
-            path = f"{out_dir}/{name}"
-            result.write.mode("overwrite").parquet(path)
-            summary.append((name, spark.read.parquet(path).count(), path))
-    finally:
-        base.unpersist()
+    """Compute and write the five results; return one summary row per result."""
+    summary = []
+    for name, result in dashboard_results(events).items():
+        path = f"{out_dir}/{name}"
+        result.write.mode("overwrite").parquet(path)
+        summary.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(summary, "result string, n_rows bigint, path string")

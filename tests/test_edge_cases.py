@@ -326,3 +326,25 @@ def test_json_leaves_mixed_arrays_walk_to_the_bottom(spark):
 def test_nesting_depth():
     assert documents.nesting_depth("OBJECT<a: OBJECT<b: BIGINT>>") == (2, True)
     assert documents.nesting_depth("OBJECT<`a<b`: ARRAY<VARIANT>>") == (2, False)
+
+
+def test_dashboard_results_match_the_single_queries(spark, odd):
+    from temblor.plans import dashboard
+    from temblor.sources import tables
+    events = tables.quake_events(spark, odd)
+    results = dashboard.dashboard_results(events)
+    singles = {"freshness": analytics.table_freshness(events),
+               "hourly_chart": analytics.hourly_chart(events),
+               "magnitude_chart": analytics.magnitude_chart(events),
+               "recent_entries": analytics.recent_entries(events)}
+    for name, df in singles.items():
+        got = sorted(map(tuple, results[name].collect()), key=repr)
+        assert got == sorted(map(tuple, df.collect()), key=repr), name
+    assert results["map_points"].count() == events.count()
+
+
+def test_row_digest_treats_signed_zero_and_nulls_as_equal(spark):
+    df = spark.createDataFrame([("a", 0.0, None), ("a", -0.0, None), ("a", 0.0, "x")],
+                               "id string, mag double, t string")
+    digests = [r.d for r in df.select(analytics.row_digest(df).alias("d")).collect()]
+    assert digests[0] == digests[1] != digests[2]
