@@ -319,7 +319,7 @@ def new_events_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_events_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five of the rows a topic load would append, smallest ids first."""
     rows = messages.new_rows(tables.quake_messages(spark, tables_dir),
-                             _events(spark, tables_dir))
+                             _events(spark, tables_dir), columns=["time", "title"])
     return messages.preview(rows)
 
 

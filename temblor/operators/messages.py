@@ -63,13 +63,19 @@ def first_copy_per_id(rows: DataFrame) -> DataFrame:
     return first_copy(rows, "id", order)
 
 
-def new_rows(messages: DataFrame, stored: DataFrame,
-             n_incoming_ids: int | None = None) -> DataFrame:
+def new_rows(messages: DataFrame, stored: DataFrame, n_incoming_ids: int | None = None,
+             columns: list[str] | None = None) -> DataFrame:
     """The rows a load appends: one per loadable id not stored, first copy by its rule.
 
-    ``stored`` is the event table as it stands (only its ``id`` column is read).
+    ``stored`` is the event table as it stands (only its ``id`` column is read). ``columns``
+    narrows the rows to what the caller needs before copies are compared, so the
+    aggregation carries only those columns.
     """
     rows = typed_rows(decoded(messages)).where(F.col("id").isNotNull())
+    if columns is not None:
+        keep = ["id", *[c for c in columns if c != "id"], "msg_offset", "_generated_ms",
+                "_updated_ms"]
+        rows = rows.select(*keep)
     return drop_stored(first_copy_per_id(rows), stored, "id", n_incoming_ids)
 
 
