@@ -143,11 +143,7 @@ def stored_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted, flattened rows of both feeds, the window feed held to its window and floor."""
-    docs = tables.feed_documents(spark, tables_dir)
-    rows = feed.accepted_rows(docs)
-    window_rows = feed.window_filter(rows.where(F.col("feed") == "window"))
-    daily_rows = rows.where(F.col("feed") == "daily")
-    return window_rows.unionByName(daily_rows)
+    return feed.held_to_window(feed.accepted_rows(tables.feed_documents(spark, tables_dir)))
 
 
 def distinct_hourly_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,9 +223,7 @@ def feed_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted rows of the window and daily feeds combined, every copy kept."""
     rows = feed.accepted_rows(tables.feed_documents(spark, tables_dir))
-    window_rows = rows.where(F.col("feed") == "window")
-    daily_rows = rows.where(F.col("feed") == "daily")
-    return window_rows.unionByName(daily_rows).select(
+    return rows.where(F.col("feed").isin(feed.WINDOW, feed.DAILY)).select(
         "doc_id", "feature_pos", "feed", "id", "generated", "time", "updated", "mag", "status")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from temblor.operators import feed
-from temblor.operators.dedup import first_copy
 
 
 def fetch_features(documents: DataFrame) -> DataFrame:
@@ -84,45 +83,57 @@ def late_event_breakdown(rows: DataFrame) -> DataFrame:
     ``rows`` are accepted, flattened features of both feeds. Each daily-only id takes its
     category from its daily copy with the greatest ``updated`` (nulls lowest), then the
     greatest doc_id and position.
+
+    One aggregation by id answers both questions (is the id in any window document, and which
+    daily copy is its latest), so the documents are read once and the rows shuffled once,
+    after map-side combining; a hot id costs one row per task.
     """
-    window_ids = rows.where(F.col("feed") == "window").select("id").distinct()
-    daily = rows.where(F.col("feed") == "daily").select("id", "updated", "doc_id",
-                                                        "feature_pos", "mag")
-    only_daily = daily.join(window_ids, "id", "left_anti")
-    latest = first_copy(only_daily, "id", [
-        F.col("updated").isNull(), -F.col("updated"), -F.col("doc_id"), -F.col("feature_pos")])
-    category = (F.when(F.col("mag").isNull(), "null_magnitude")
-                .when(F.col("mag") < 0, "negative_magnitude")
+    is_daily = F.col("feed") == feed.DAILY
+    latest_daily = F.when(is_daily, F.struct(
+        F.col("updated").isNull().alias("u_null"), (-F.col("updated")).alias("u"),
+        (-F.col("doc_id")).alias("d"), (-F.col("feature_pos")).alias("p"), "mag"))
+    per_id = (rows.where(F.col("id").isNotNull() & F.col("feed").isin(feed.WINDOW, feed.DAILY))
+              .groupBy("id")
+              .agg(F.max(F.col("feed") == feed.WINDOW).alias("in_window"),
+                   F.min(latest_daily).alias("latest")))
+    only_daily = per_id.where(~F.col("in_window") & F.col("latest").isNotNull())
+    mag = F.col("latest.mag")
+    category = (F.when(mag.isNull(), "null_magnitude")
+                .when(mag < 0, "negative_magnitude")
                 .otherwise("late"))
-    return (latest.groupBy(category.alias("category"))
+    return (only_daily.groupBy(category.alias("category"))
             .agg(F.count(F.lit(1)).alias("n_ids")))
 
 
 def document_load_stats(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """Per usable document: features, accepted, rejected, distinct ids and already stored ids.
 
-    ``stored`` is the event table (its ``id`` column is all that is read).
+    ``stored`` is the event table (its ``id`` column is all that is read). Each document is
+    parsed once: its features are reduced to one row per (document, accepted id), with the
+    rejected features and featureless documents under a null id, and only those rows meet
+    the stored ids.
     """
-    checked = feed.check_features(feed.parse_documents(documents)).select(
-        "doc_id", "reason", feed._get(feed._FEATURE, "$.id", "string").alias("id"))
-    per_doc = checked.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_features"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_accepted"))
-    pairs = checked.where(F.col("reason").isNull()).select("doc_id", "id").distinct()
-    stored_ids = stored.select("id").where(F.col("id").isNotNull()).distinct()
-    pairs = pairs.join(stored_ids.withColumn("stored", F.lit(1)), "id", "left")
-    ids = pairs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_ids"),
-                                      F.count("stored").alias("n_stored"))
-    usable = feed.parse_documents(documents).where("usable").select("doc_id", "feed")
-    out = usable.join(per_doc, "doc_id", "left").join(ids, "doc_id", "left")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "doc_id", "feed",
-        F.coalesce("n_features", zero).alias("n_features"),
-        F.coalesce("n_accepted", zero).alias("n_accepted"),
-        (F.coalesce("n_features", zero) - F.coalesce("n_accepted", zero)).alias("n_rejected"),
-        F.coalesce("n_ids", zero).alias("n_ids"),
-        F.coalesce("n_stored", zero).alias("n_stored"))
+    parsed = feed.parse_documents(documents).where("usable")
+    features = F.expr(f"try_variant_get({feed._DOC}, '$.features', 'array<variant>')")
+    rows = parsed.select("doc_id", "feed",
+                         F.posexplode_outer(features).alias("feature_pos", feed._FEATURE))
+    accepted = F.col("feature_pos").isNotNull() & feed.feature_reason().isNull()
+    rows = rows.select("doc_id", "feed", "feature_pos", accepted.alias("accepted"),
+                       F.when(accepted, feed._get(feed._FEATURE, "$.id", "string")).alias("id"))
+    per_pair = rows.groupBy("doc_id", "feed", "id").agg(
+        F.count("feature_pos").alias("n_features"),
+        F.count(F.when(F.col("accepted"), 1)).alias("n_accepted"))
+    stored_ids = (stored.select("id").where(F.col("id").isNotNull()).distinct()
+                  .withColumn("stored", F.lit(1)))
+    marked = per_pair.join(stored_ids, "id", "left")
+    out = marked.groupBy("doc_id", "feed").agg(
+        F.sum("n_features").cast("long").alias("n_features"),
+        F.sum("n_accepted").cast("long").alias("n_accepted"),
+        F.count("id").alias("n_ids"),
+        F.count("stored").alias("n_stored"))
+    return out.select("doc_id", "feed", "n_features", "n_accepted",
+                      (F.col("n_features") - F.col("n_accepted")).alias("n_rejected"),
+                      "n_ids", "n_stored")
 
 
 # One walk step: an object becomes its members, an array its elements (paths extended with

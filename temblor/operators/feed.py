@@ -174,14 +174,31 @@ def rejections_of(parsed: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def window_filter(rows: DataFrame) -> DataFrame:
-    """Keep window-feed rows inside their own document's window and at or above its floor.
+WINDOW, DAILY = "window", "daily"
+
+
+def in_own_window() -> Column:
+    """True for a row inside its own document's window and at or above its floor.
 
     Uses the document columns ``window_start``, ``window_end`` and ``min_magnitude`` and the
     row's ``time`` (epoch ms) and ``mag``; a null magnitude never passes the floor.
     """
     start_ms = F.unix_millis("window_start")
     end_ms = F.unix_millis("window_end")
-    keep = ((F.col("time") >= start_ms) & (F.col("time") < end_ms)
+    return ((F.col("time") >= start_ms) & (F.col("time") < end_ms)
             & (F.col("mag") >= F.col("min_magnitude")) & ~F.isnan("mag"))
-    return rows.where(keep)
+
+
+def window_filter(rows: DataFrame) -> DataFrame:
+    """Keep window-feed rows inside their own document's window and at or above its floor."""
+    return rows.where(in_own_window())
+
+
+def held_to_window(rows: DataFrame) -> DataFrame:
+    """Keep every row of the window and daily feeds, window rows only inside their window.
+
+    One predicate over one pass of the rows: splitting by feed and unioning the parts would
+    parse every document once per part.
+    """
+    feed = F.col("feed")
+    return rows.where(((feed == WINDOW) & in_own_window()) | (feed == DAILY))

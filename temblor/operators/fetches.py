@@ -35,21 +35,15 @@ def due_windows(spark: SparkSession, start: dt.datetime, end: dt.datetime,
                              F.col("window_start") + F.make_dt_interval(secs=F.lit(w)))
 
 
-def loaded_windows(attempts: DataFrame) -> DataFrame:
-    """Window starts with a successful window fetch."""
-    return (attempts.where((F.col("feed") == "window") & (F.col("state") == "success")
-                           & F.col("window_start").isNotNull())
-            .select("window_start").distinct())
-
-
 def window_plan(attempts: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Due windows in ``[start, end)`` that no fetch has loaded, with their attempt count."""
-    spark = attempts.sparkSession
-    due = due_windows(spark, start, end)
-    missing = due.join(loaded_windows(attempts), "window_start", "left_anti")
-    tries = (attempts.where((F.col("feed") == "window") & F.col("window_start").isNotNull())
-             .groupBy("window_start").agg(F.count(F.lit(1)).alias("n_attempts")))
-    return (missing.join(tries, "window_start", "left")
+    due = due_windows(attempts.sparkSession, start, end)
+    tried = (attempts.where((F.col("feed") == "window") & F.col("window_start").isNotNull())
+             .groupBy("window_start")
+             .agg(F.count(F.lit(1)).alias("n_attempts"),
+                  F.max(F.col("state") == "success").alias("loaded")))
+    return (due.join(tried, "window_start", "left")
+            .where(~F.coalesce("loaded", F.lit(False)))
             .select("window_start", "window_end",
                     F.coalesce("n_attempts", F.lit(0)).cast("long").alias("n_attempts")))
 

@@ -23,7 +23,7 @@ from temblor.operators.dedup import asc_nulls_last, drop_stored, first_copy
 from temblor.schema import FIELD_NAMES, TABLE_COLUMNS, table_schema
 from temblor.sources.event_table import EventTable
 
-WINDOW, DAILY = "window", "daily"
+WINDOW, DAILY = feed.WINDOW, feed.DAILY
 
 
 def document_rows(parsed: DataFrame, window_filter: bool = True,
@@ -36,8 +36,7 @@ def document_rows(parsed: DataFrame, window_filter: bool = True,
     """
     rows = feed.accepted_of(parsed, compat)
     if window_filter:
-        rows = feed.window_filter(rows.where(F.col("feed") == WINDOW)).unionByName(
-            rows.where(F.col("feed") != WINDOW))
+        rows = rows.where((F.col("feed") != WINDOW) | feed.in_own_window())
     rows = rows.select(*FIELD_NAMES, "doc_id", "feature_pos",
                        F.col("generated").alias("_generated_ms"),
                        F.col("updated").alias("_updated_ms"))

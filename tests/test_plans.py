@@ -62,6 +62,18 @@ def test_each_body_parsed_once(spark, sf001):
     assert plan(messages.rejects(msgs)).count("from_json(") == 1
 
 
+@pytest.mark.parametrize("name", [
+    "distinct_hourly_peak", "feed_union", "late_event_breakdown", "document_load_stats",
+])
+def test_feed_jobs_parse_each_body_once(spark, sf001, name):
+    assert plan(getattr(jobs, name)(spark, sf001)).count("parseJson") == 1
+
+
+def test_window_plan_reads_the_fetch_log_once(spark, sf001):
+    text = plan(jobs.window_plan(spark, sf001))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
+
+
 def test_charts_aggregate_once(spark, sf001):
     for df in (jobs.hourly_chart(spark, sf001), jobs.magnitude_chart(spark, sf001),
                jobs.distribution_upper_bound(spark, sf001)):
