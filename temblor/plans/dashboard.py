@@ -2,7 +2,10 @@
 
 The three aggregates (freshness, hourly chart, magnitude chart) come from a single scan and a
 single shuffle, as grouping sets of one aggregation; the map points and the recent entries
-each read only the columns they show. Nothing the size of the table is cached or collected.
+each read only the columns they show. Nothing the size of the table is cached or collected:
+the refresh stages only the grouping-sets output, whose size is bounded by the buckets (24
+hours plus the distinct magnitudes), so the three charts are written without scanning the
+table three times.
 """
 
 from __future__ import annotations
@@ -28,9 +31,13 @@ def aggregates(events: DataFrame) -> DataFrame:
                  F.grouping_id().alias("set")))
 
 
-def dashboard_results(events: DataFrame) -> dict[str, DataFrame]:
-    """The five results: freshness, map points, hourly chart, magnitude chart, recent rows."""
-    agg = aggregates(events)
+def dashboard_results(events: DataFrame, agg: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five results: freshness, map points, hourly chart, magnitude chart, recent rows.
+
+    ``agg`` reuses an already computed ``aggregates(events)``.
+    """
+    if agg is None:
+        agg = aggregates(events)
     # grouping_id: 3 = overall, 1 = per hour, 2 = per magnitude.
     overall = agg.where(F.col("set") == 3).select(
         F.col("latest").alias("latest_generated"), (F.col("n_events") > 0).alias("has_rows"))
@@ -54,8 +61,11 @@ def dashboard_results(events: DataFrame) -> dict[str, DataFrame]:
 
 def refresh(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
     """Compute and write the five results; return one summary row per result."""
+    staged = f"{out_dir}/_aggregates"
+    aggregates(events).write.mode("overwrite").parquet(staged)
+    agg = spark.read.parquet(staged)
     summary = []
-    for name, result in dashboard_results(events).items():
+    for name, result in dashboard_results(events, agg).items():
         path = f"{out_dir}/{name}"
         result.write.mode("overwrite").parquet(path)
         summary.append((name, spark.read.parquet(path).count(), path))

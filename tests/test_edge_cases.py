@@ -343,6 +343,23 @@ def test_dashboard_results_match_the_single_queries(spark, odd):
     assert results["map_points"].count() == events.count()
 
 
+def test_dashboard_refresh_writes_the_single_queries(spark, odd, scratch):
+    from temblor.plans import dashboard
+    from temblor.sources import tables
+    events = tables.quake_events(spark, odd)
+    summary = {r.result: r for r in dashboard.refresh(spark, events, scratch).collect()}
+    singles = {"freshness": analytics.table_freshness(events),
+               "hourly_chart": analytics.hourly_chart(events),
+               "magnitude_chart": analytics.magnitude_chart(events),
+               "recent_entries": analytics.recent_entries(events),
+               "map_points": analytics.map_points(events)}
+    assert set(summary) == set(singles)
+    for name, df in singles.items():
+        got = sorted(map(tuple, spark.read.parquet(summary[name].path).collect()), key=repr)
+        assert got == sorted(map(tuple, df.collect()), key=repr), name
+        assert summary[name].n_rows == len(got)
+
+
 def test_row_digest_treats_signed_zero_and_nulls_as_equal(spark):
     df = spark.createDataFrame([("a", 0.0, None), ("a", -0.0, None), ("a", 0.0, "x")],
                                "id string, mag double, t string")
