@@ -96,6 +96,23 @@ def magnitude_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.magnitude_chart(_events(spark, tables_dir))
 
 
+def magnitude_bins(spark: SparkSession, tables_dir: str,
+                   width: float = analytics.MAGNITUDE_BAND) -> DataFrame:
+    """Stored rows per magnitude band, a volume view bounded by the magnitude range."""
+    return analytics.magnitude_bands(_events(spark, tables_dir), width)
+
+
+def depth_distribution(spark: SparkSession, tables_dir: str,
+                       width_km: float = analytics.DEPTH_BAND_KM) -> DataFrame:
+    """Stored rows per depth band in km."""
+    return analytics.depth_bands(_events(spark, tables_dir), width_km)
+
+
+def network_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows, distinct ids and day share per network code and UTC date."""
+    return analytics.network_volume(_events(spark, tables_dir))
+
+
 def window_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and distinct ids per 5-minute window of occurrence time."""
     return analytics.window_event_counts(_events(spark, tables_dir))

@@ -19,6 +19,9 @@ LAG_QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 # approx_count_distinct relative standard deviation.
 DISTINCT_RSD = 0.01
+# Default band widths: magnitude units, and km of depth.
+MAGNITUDE_BAND = 0.5
+DEPTH_BAND_KM = 10.0
 
 
 def table_freshness(events: DataFrame) -> DataFrame:
@@ -81,6 +84,51 @@ def magnitude_distribution(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_events")))
 
 
+def banded_counts(values: DataFrame, column: str, width: float) -> DataFrame:
+    """Rows per band ``[k * width, (k + 1) * width)`` of a numeric column.
+
+    Null and NaN values are left out; bands without rows are not listed. The band index is
+    ``floor(value / width)``, so the output has one row per occupied band however many
+    distinct values the column holds.
+    """
+    value = F.col(column)
+    band = F.floor(value / F.lit(float(width)))
+    counts = (values.where(value.isNotNull() & ~F.isnan(value))
+              .groupBy(band.alias("_band")).agg(F.count(F.lit(1)).alias("n_events")))
+    return counts.select((F.col("_band") * float(width)).alias("band_start"),
+                         ((F.col("_band") + 1) * float(width)).alias("band_end"),
+                         "n_events")
+
+
+def magnitude_bands(events: DataFrame, width: float = MAGNITUDE_BAND) -> DataFrame:
+    """Stored rows per magnitude band (0.5 wide by default)."""
+    return banded_counts(events, "mag", width)
+
+
+def depth_bands(events: DataFrame, width_km: float = DEPTH_BAND_KM) -> DataFrame:
+    """Stored rows per depth band in km (10 km by default); depth is the ``radius`` column,
+    negative above sea level."""
+    return banded_counts(events, "radius", width_km)
+
+
+def network_volume(events: DataFrame) -> DataFrame:
+    """Stored rows, distinct ids and share of the day's rows per network code and UTC date.
+
+    Rows without a date (undecodable, all-null rows) are left out; a null network code is a
+    group of its own. Distinct ids are counted exactly in two aggregations (by date, network
+    and id, then by date and network), each combined map-side, so a network holding a large
+    share of all rows is spread over tasks by id. The share compares each network with its
+    day over the aggregated output, one row per network and day.
+    """
+    per_id = (events.where(F.col("event_date").isNotNull())
+              .groupBy("event_date", "net", "id").agg(F.count(F.lit(1)).alias("n")))
+    per_net = (per_id.groupBy("event_date", "net")
+               .agg(F.sum("n").cast("long").alias("n_rows"), F.count("id").alias("n_ids")))
+    day = Window.partitionBy("event_date")
+    return per_net.select("event_date", "net", "n_rows", "n_ids",
+                          (F.col("n_rows") / F.sum("n_rows").over(day)).alias("day_share"))
+
+
 def distribution_upper_bound(events: DataFrame) -> DataFrame:
     """One row: each distribution's axis bound, its largest count plus a tenth.
 

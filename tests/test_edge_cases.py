@@ -365,3 +365,26 @@ def test_row_digest_treats_signed_zero_and_nulls_as_equal(spark):
                                "id string, mag double, t string")
     digests = [r.d for r in df.select(analytics.row_digest(df).alias("d")).collect()]
     assert digests[0] == digests[1] != digests[2]
+
+
+def test_bands_edges_signed_zero_and_missing_values(spark):
+    rows = [(1.0,), (1.49,), (1.5,), (-0.0,), (0.0,), (-0.3,), (float("nan"),), (None,)]
+    df = spark.createDataFrame(rows, "mag double")
+    got = sorted(tuple(r) for r in analytics.banded_counts(df, "mag", 0.5).collect())
+    assert got == [(-0.5, 0.0, 1), (0.0, 0.5, 2), (1.0, 1.5, 2), (1.5, 2.0, 1)]
+
+
+def test_depth_bands_include_negative_depths(spark):
+    df = spark.createDataFrame([(-3.2,), (0.0,), (9.99,), (10.0,), (700.5,)], "radius double")
+    got = sorted(tuple(r) for r in analytics.depth_bands(df).collect())
+    assert got == [(-10.0, 0.0, 1), (0.0, 10.0, 2), (10.0, 20.0, 1), (700.0, 710.0, 1)]
+
+
+def test_network_volume_counts_copies_ids_and_shares(spark):
+    day = dt.date(2026, 4, 10)
+    rows = [("us", "a", day), ("us", "a", day), ("us", "b", day), (None, "c", day),
+            ("ak", None, day), (None, None, None)]
+    df = spark.createDataFrame(rows, "net string, id string, event_date date")
+    got = {r.net: (r.n_rows, r.n_ids, r.day_share)
+           for r in analytics.network_volume(df).collect()}
+    assert got == {"us": (3, 2, 0.6), None: (1, 1, 0.2), "ak": (1, 0, 0.2)}
