@@ -13,6 +13,8 @@ Staged folders are written with ``overwrite`` per batch, so a retried batch star
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,19 +70,49 @@ def message_candidates(batch: DataFrame, compat: bool = False,
     return to_table_form(wire)
 
 
+def stored_keys_near(stored: DataFrame, first: dt.date | None, last: dt.date | None,
+                     margin_days: int) -> DataFrame:
+    """The stored rows whose ``event_date`` lies within ``margin_days`` of ``[first, last]``,
+    and the rows without a date.
+
+    The bounds are literals, so the scan of a date-partitioned table skips every other
+    partition. With no bounds (no candidate has a date) only dateless rows remain.
+    """
+    date = F.col("event_date")
+    if first is None or last is None:
+        return stored.where(date.isNull())
+    lo = first - dt.timedelta(days=margin_days)
+    hi = last + dt.timedelta(days=margin_days)
+    return stored.where(date.isNull() | ((date >= F.lit(lo)) & (date <= F.lit(hi))))
+
+
 def append_new(spark: SparkSession, table: EventTable, candidates: DataFrame,
-               staging: str) -> DataFrame:
+               staging: str, key_scan_margin_days: int | None = None) -> DataFrame:
     """Append the candidates whose id is not stored; return the appended rows.
 
     Candidates with a null id are never matched and so always appended (the compatibility
     loader relies on this).
+
+    By default every stored id is checked. ``key_scan_margin_days`` opts into checking only
+    the stored rows dated within that many days of the candidates' own dates (and the
+    dateless ones), which bounds a small batch's key scan by the days it touches instead of
+    the whole history. It is exact as long as no revision moves an event's time by more
+    than the margin; a larger move would store a second row for that id, which compaction
+    removes.
     """
     cand_path, new_path = f"{staging}/candidates", f"{staging}/new"
     candidates.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(cand_path)
     staged = spark.read.schema(table_schema()).parquet(cand_path)
-    n_candidates = staged.count()
+    # One small job over the staged candidates: how many (to size the key check) and, when
+    # the key scan is limited, which dates they cover.
+    facts = staged.agg(F.count(F.lit(1)).alias("n"), F.min("event_date").alias("first"),
+                       F.max("event_date").alias("last")).first()
     with table.writer_lock():
-        new = drop_stored(staged, table.scan(), "id", n_candidates)
+        stored = table.scan()
+        if key_scan_margin_days is not None:
+            stored = stored_keys_near(stored, facts["first"], facts["last"],
+                                      key_scan_margin_days)
+        new = drop_stored(staged, stored, "id", facts["n"])
         new.write.mode("overwrite").parquet(new_path)
         appended = spark.read.schema(table_schema()).parquet(new_path)
         table.append(appended)
@@ -88,26 +120,30 @@ def append_new(spark: SparkSession, table: EventTable, candidates: DataFrame,
 
 
 def load_document_batch(spark: SparkSession, documents: DataFrame, table: EventTable,
-                        staging: str, window_filter: bool = True) -> DataFrame:
+                        staging: str, window_filter: bool = True,
+                        key_scan_margin_days: int | None = None) -> DataFrame:
     """Quarantine the rejects of a batch of landed documents and load its new events.
 
     The parsed batch is kept (memory, spilling to disk) while both outputs are written, so
-    every body is parsed once.
+    every body is parsed once. ``key_scan_margin_days`` is passed to ``append_new``.
     """
     parsed = feed.parse_documents(documents).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         feed.rejections_of(parsed).write.mode("overwrite").parquet(f"{staging}/quarantine")
-        return append_new(spark, table, document_candidates(parsed, window_filter), staging)
+        return append_new(spark, table, document_candidates(parsed, window_filter), staging,
+                          key_scan_margin_days)
     finally:
         parsed.unpersist()
 
 
 def load_message_batch(spark: SparkSession, batch: DataFrame, table: EventTable,
-                       staging: str, compat: bool = False) -> DataFrame:
+                       staging: str, compat: bool = False,
+                       key_scan_margin_days: int | None = None) -> DataFrame:
     """Send a batch's unloadable messages to the rejects output and load its new events.
 
     In compatibility mode nothing is rejected: unloadable messages become all-null rows.
     The decoded batch is kept while both outputs are written, so each value is parsed once.
+    ``key_scan_margin_days`` is passed to ``append_new``.
     """
     dec = messages.decoded(batch, compat=compat).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -115,7 +151,8 @@ def load_message_batch(spark: SparkSession, batch: DataFrame, table: EventTable,
             rejected = messages.reject_reason(dec).where(F.col("reason").isNotNull())
             rejected.select("msg_offset", "reason", "raw").write.mode("overwrite").parquet(
                 f"{staging}/rejects")
-        return append_new(spark, table, message_candidates(batch, compat, dec), staging)
+        return append_new(spark, table, message_candidates(batch, compat, dec), staging,
+                          key_scan_margin_days)
     finally:
         dec.unpersist()
 

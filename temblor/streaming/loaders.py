@@ -44,11 +44,14 @@ def run_available(stream: DataFrame, process, checkpoint: str) -> None:
 def load_feed_documents(spark: SparkSession, source: str, table_path: str, work_dir: str,
                         feeds: tuple[str, ...] = (ingest.WINDOW, ingest.DAILY),
                         window_filter: bool = True, checkpoint: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        key_scan_margin_days: int | None = None) -> DataFrame:
     """Load landed feed documents (a folder or glob of Parquet files) into the event table.
 
     Documents of the given ``feeds`` are validated (rejects quarantined under ``work_dir``),
     flattened, and their new ids appended. Returns the rows this run appended.
+    ``key_scan_margin_days`` limits each batch's stored-id check to nearby dates (see
+    ``temblor.plans.ingest.append_new``).
     """
     table = EventTable(spark, table_path)
     reader = spark.readStream.schema(FEED_DOCUMENT_SCHEMA)
@@ -58,7 +61,8 @@ def load_feed_documents(spark: SparkSession, source: str, table_path: str, work_
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staging = f"{work_dir}/batches/{batch_id:09d}"
-        ingest.load_document_batch(spark, batch, table, staging, window_filter)
+        ingest.load_document_batch(spark, batch, table, staging, window_filter,
+                                   key_scan_margin_days)
 
     run_available(stream, process, checkpoint or f"{work_dir}/checkpoint")
     return batch_outputs(spark, work_dir)
@@ -66,18 +70,21 @@ def load_feed_documents(spark: SparkSession, source: str, table_path: str, work_
 
 def load_messages(spark: SparkSession, source: str, table_path: str, work_dir: str,
                   checkpoint: str | None = None, kafka_servers: str | None = None,
-                  max_per_trigger: int | None = None, compat: bool = False) -> DataFrame:
+                  max_per_trigger: int | None = None, compat: bool = False,
+                  key_scan_margin_days: int | None = None) -> DataFrame:
     """Consume the event topic and append rows whose id is not stored yet.
 
     Unloadable messages go to ``<work_dir>/batches/*/rejects`` with offset, reason and raw
-    text. Returns the rows this run appended.
+    text. Returns the rows this run appended. ``key_scan_margin_days`` limits each batch's
+    stored-id check to nearby dates (see ``temblor.plans.ingest.append_new``).
     """
     table = EventTable(spark, table_path)
     stream = stream_topic(spark, source, kafka_servers, max_per_trigger=max_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staging = f"{work_dir}/batches/{batch_id:09d}"
-        ingest.load_message_batch(spark, batch, table, staging, compat)
+        ingest.load_message_batch(spark, batch, table, staging, compat,
+                                  key_scan_margin_days)
 
     run_available(stream, process, checkpoint or f"{work_dir}/checkpoint")
     return batch_outputs(spark, work_dir)

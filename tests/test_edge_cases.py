@@ -388,3 +388,13 @@ def test_network_volume_counts_copies_ids_and_shares(spark):
     got = {r.net: (r.n_rows, r.n_ids, r.day_share)
            for r in analytics.network_volume(df).collect()}
     assert got == {"us": (3, 2, 0.6), None: (1, 1, 0.2), "ak": (1, 0, 0.2)}
+
+
+def test_dated_key_scan_keeps_nearby_and_dateless_rows(spark):
+    rows = [("a", dt.date(2026, 4, 8)), ("b", dt.date(2026, 4, 9)), ("c", dt.date(2026, 4, 12)),
+            ("d", dt.date(2026, 4, 13)), ("e", None)]
+    stored = spark.createDataFrame(rows, "id string, event_date date")
+    near = ingest.stored_keys_near(stored, dt.date(2026, 4, 10), dt.date(2026, 4, 11), 1)
+    assert sorted(r.id for r in near.collect()) == ["b", "c", "e"]
+    undated = ingest.stored_keys_near(stored, None, None, 1)
+    assert [r.id for r in undated.collect()] == ["e"]

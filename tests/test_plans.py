@@ -74,6 +74,13 @@ def test_window_plan_reads_the_fetch_log_once(spark, sf001):
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
 
 
+def test_dated_key_scan_prunes_partitions(spark, events_table):
+    near = ingest.stored_keys_near(events_table.scan().select("id", "event_date"),
+                                   dt.date(2026, 4, 10), dt.date(2026, 4, 10), 1)
+    filters = re.findall(r"PartitionFilters: \[(.*)\]", plan(near))
+    assert filters and "event_date" in filters[0]
+
+
 def test_charts_aggregate_once(spark, sf001):
     for df in (jobs.hourly_chart(spark, sf001), jobs.magnitude_chart(spark, sf001),
                jobs.distribution_upper_bound(spark, sf001)):
