@@ -193,7 +193,7 @@ def feature_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = feed.parse_documents(tables.feed_documents(spark, tables_dir))
     return feed.explode_features(parsed).select(
         "doc_id", "feature_pos",
-        feed._get(feed._DOC, "$.metadata.generated", "bigint").alias("generated"),
+        feed.value_at(feed.DOC, "$.metadata.generated", "bigint").alias("generated"),
         feed.feature_json().alias("feature"))
 
 
@@ -209,7 +209,7 @@ def coordinate_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = feed.parse_documents(tables.feed_documents(spark, tables_dir))
     flat = feed.flatten_features(feed.explode_features(parsed).withColumn(
         "n_coordinates",
-        F.size(F.expr(f"try_variant_get({feed._FEATURE}, '$.geometry.coordinates', "
+        F.size(F.expr(f"try_variant_get({feed.FEATURE}, '$.geometry.coordinates', "
                       "'array<variant>')"))))
     return flat.select("doc_id", "feature_pos", "geometry_coordinates", "longitude",
                        "latitude", "radius",

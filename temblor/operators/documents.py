@@ -13,9 +13,9 @@ def fetch_features(documents: DataFrame) -> DataFrame:
     checked = feed.check_features(feed.parse_documents(documents))
     return checked.select(
         "doc_id", "feature_pos", "feed", "reason",
-        feed._get(feed._DOC, "$.metadata.url", "string").alias("metadata_url"),
-        feed._get(feed._DOC, "$.metadata.generated", "bigint").alias("generated"),
-        feed._get(feed._FEATURE, "$.id", "string").alias("id"),
+        feed.value_at(feed.DOC, "$.metadata.url", "string").alias("metadata_url"),
+        feed.value_at(feed.DOC, "$.metadata.generated", "bigint").alias("generated"),
+        feed.value_at(feed.FEATURE, "$.id", "string").alias("id"),
     )
 
 
@@ -47,14 +47,14 @@ def snapshot_metadata(snapshots: DataFrame) -> DataFrame:
     ``parsed`` is true when the snapshot landed with HTTP 200 and its body is one JSON object
     holding a ``metadata`` object. Values that cannot be read are null.
     """
-    parsed = feed.parsed_once(snapshots, F.expr("try_parse_json(body)"), feed._DOC)
-    meta_kind = F.expr(f"schema_of_variant(variant_get({feed._DOC}, '$.metadata'))")
+    parsed = feed.parsed_once(snapshots, F.expr("try_parse_json(body)"), feed.DOC)
+    meta_kind = F.expr(f"schema_of_variant(variant_get({feed.DOC}, '$.metadata'))")
     ok = (F.col("http_status") == 200) & meta_kind.startswith("OBJECT")
-    features = F.expr(f"try_variant_get({feed._DOC}, '$.features', 'array<variant>')")
+    features = F.expr(f"try_variant_get({feed.DOC}, '$.features', 'array<variant>')")
     return parsed.select(
         "doc_id", "source_path", F.coalesce(ok, F.lit(False)).alias("parsed"),
-        feed._get(feed._DOC, "$.metadata.generated", "bigint").alias("generated"),
-        feed._get(feed._DOC, "$.metadata.count", "int").alias("count"),
+        feed.value_at(feed.DOC, "$.metadata.generated", "bigint").alias("generated"),
+        feed.value_at(feed.DOC, "$.metadata.count", "int").alias("count"),
         F.when(features.isNotNull(), F.size(features)).alias("n_features"))
 
 
@@ -114,12 +114,12 @@ def document_load_stats(documents: DataFrame, stored: DataFrame) -> DataFrame:
     the stored ids.
     """
     parsed = feed.parse_documents(documents).where("usable")
-    features = F.expr(f"try_variant_get({feed._DOC}, '$.features', 'array<variant>')")
+    features = F.expr(f"try_variant_get({feed.DOC}, '$.features', 'array<variant>')")
     rows = parsed.select("doc_id", "feed",
-                         F.posexplode_outer(features).alias("feature_pos", feed._FEATURE))
+                         F.posexplode_outer(features).alias("feature_pos", feed.FEATURE))
     accepted = F.col("feature_pos").isNotNull() & feed.feature_reason().isNull()
     rows = rows.select("doc_id", "feed", "feature_pos", accepted.alias("accepted"),
-                       F.when(accepted, feed._get(feed._FEATURE, "$.id", "string")).alias("id"))
+                       F.when(accepted, feed.value_at(feed.FEATURE, "$.id", "string")).alias("id"))
     per_pair = rows.groupBy("doc_id", "feed", "id").agg(
         F.count("feature_pos").alias("n_features"),
         F.count(F.when(F.col("accepted"), 1)).alias("n_accepted"))
@@ -206,4 +206,4 @@ def json_leaves(values: DataFrame, key: str, variant: str, compat: bool = False)
 def nested_flatten(documents: DataFrame, compat: bool = False) -> DataFrame:
     """Every leaf of every usable document body as ``(doc_id, path, value)``."""
     usable = feed.parse_documents(documents).where("usable")
-    return json_leaves(usable, "doc_id", feed._DOC, compat)
+    return json_leaves(usable, "doc_id", feed.DOC, compat)

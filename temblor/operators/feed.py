@@ -23,16 +23,16 @@ BAD_DOCUMENT = "bad_document"
 MISSING_KEY = "missing_key"
 SHORT_COORDINATES = "short_coordinates"
 
-_DOC = "_doc"  # the parsed body
-_FEATURE = "_feature"  # one element of features
+DOC = "_doc"  # the parsed body
+FEATURE = "_feature"  # one element of features
 
 
-def _has(variant: str, path: str) -> Column:
+def has_path(variant: str, path: str) -> Column:
     """True when the JSON path exists (its value may be JSON null)."""
     return F.expr(f"variant_get({variant}, '{path}')").isNotNull()
 
 
-def _get(variant: str, path: str, dtype: str) -> Column:
+def value_at(variant: str, path: str, dtype: str) -> Column:
     """The value at a JSON path as ``dtype``, or null when absent or not convertible.
 
     Integer fields take only JSON integers: a number written with a fraction or decimal point
@@ -57,11 +57,11 @@ def parsed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``_doc`` (the parsed body) and ``usable`` to landed feed documents."""
-    parsed = parsed_once(spread(docs), F.expr("try_parse_json(body)"), _DOC)
-    usable = (F.col("http_status") == 200) & F.col(_DOC).isNotNull()
+    parsed = parsed_once(spread(docs), F.expr("try_parse_json(body)"), DOC)
+    usable = (F.col("http_status") == 200) & F.col(DOC).isNotNull()
     for key in METADATA_KEYS:
-        usable = usable & _has(_DOC, f"$.metadata.{key}")
-    usable = usable & F.expr(f"try_variant_get({_DOC}, '$.features', 'array<variant>')").isNotNull()
+        usable = usable & has_path(DOC, f"$.metadata.{key}")
+    usable = usable & F.expr(f"try_variant_get({DOC}, '$.features', 'array<variant>')").isNotNull()
     return parsed.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
@@ -70,19 +70,19 @@ def explode_features(parsed: DataFrame) -> DataFrame:
 
     Empty feature arrays give no rows. Copies of a feature inside a document stay as rows.
     """
-    features = F.expr(f"try_variant_get({_DOC}, '$.features', 'array<variant>')")
+    features = F.expr(f"try_variant_get({DOC}, '$.features', 'array<variant>')")
     return (parsed.where("usable")
-            .select("*", F.posexplode(features).alias("feature_pos", _FEATURE))
+            .select("*", F.posexplode(features).alias("feature_pos", FEATURE))
             .withColumn("feature_pos", F.col("feature_pos").cast("int")))
 
 
-def feature_reason(feature: str = _FEATURE) -> Column:
+def feature_reason(feature: str = FEATURE) -> Column:
     """Null for an accepted feature, else ``missing_key`` or ``short_coordinates``."""
     missing = F.expr(f"try_variant_get({feature}, '$.id', 'string')").isNull()
     for key in FEATURE_KEYS:
-        missing = missing | ~_has(feature, f"$.{key}")
+        missing = missing | ~has_path(feature, f"$.{key}")
     for key in PROPERTY_KEYS:
-        missing = missing | ~_has(feature, f"$.properties.{key}")
+        missing = missing | ~has_path(feature, f"$.properties.{key}")
     coordinates = F.expr(f"try_variant_get({feature}, '$.geometry.coordinates', 'array<variant>')")
     short = F.coalesce(F.size(coordinates) < 3, F.lit(True))
     return (F.when(missing, F.lit(MISSING_KEY))
@@ -98,17 +98,17 @@ def _feature_column(field, compat: bool) -> Column:
     src = field.source
     wire = field.wire.simpleString()
     if src.startswith("metadata."):
-        return _get(_DOC, f"$.{src}", wire)
+        return value_at(DOC, f"$.{src}", wire)
     if field.name == "type" and compat:
-        return _get(_FEATURE, "$.type", "string")
+        return value_at(FEATURE, "$.type", "string")
     if src.startswith("properties."):
-        return _get(_FEATURE, f"$.{src}", wire)
-    coords = _get(_FEATURE, "$.geometry.coordinates", "array<double>")
+        return value_at(FEATURE, f"$.{src}", wire)
+    coords = value_at(FEATURE, "$.geometry.coordinates", "array<double>")
     if src == "geometry.coordinates":
         return coords
     if src.startswith("geometry.coordinates["):
         return F.get(coords, int(src[len("geometry.coordinates["):-1]))
-    return _get(_FEATURE, f"$.{src}", wire)
+    return value_at(FEATURE, f"$.{src}", wire)
 
 
 def flatten_features(features: DataFrame, compat: bool = False) -> DataFrame:
@@ -119,11 +119,11 @@ def flatten_features(features: DataFrame, compat: bool = False) -> DataFrame:
     old producer took it. Absent keys and missing coordinates give null.
     """
     cols = [_feature_column(f, compat).alias(f.name) for f in FIELDS]
-    keep = [c for c in features.columns if c not in (_DOC, _FEATURE, "body")]
+    keep = [c for c in features.columns if c not in (DOC, FEATURE, "body")]
     return features.select(*keep, *cols)
 
 
-def feature_json(feature: str = _FEATURE) -> Column:
+def feature_json(feature: str = FEATURE) -> Column:
     """A feature element as JSON text."""
     return F.expr(f"to_json({feature})")
 
@@ -132,9 +132,9 @@ def document_metadata(parsed: DataFrame) -> DataFrame:
     """Generated time, declared count and number of features of each parsed document."""
     return parsed.select(
         "*",
-        _get(_DOC, "$.metadata.generated", "bigint").alias("generated"),
-        _get(_DOC, "$.metadata.count", "int").alias("count"),
-        F.size(F.expr(f"try_variant_get({_DOC}, '$.features', 'array<variant>')"))
+        value_at(DOC, "$.metadata.generated", "bigint").alias("generated"),
+        value_at(DOC, "$.metadata.count", "int").alias("count"),
+        F.size(F.expr(f"try_variant_get({DOC}, '$.features', 'array<variant>')"))
         .alias("n_features"),
     )
 
@@ -163,9 +163,9 @@ def rejections(documents: DataFrame) -> DataFrame:
 def rejections_of(parsed: DataFrame) -> DataFrame:
     """``rejections`` of documents already passed through ``parse_documents``."""
     features = F.when(F.col("usable"),
-                      F.expr(f"try_variant_get({_DOC}, '$.features', 'array<variant>')"))
+                      F.expr(f"try_variant_get({DOC}, '$.features', 'array<variant>')"))
     rows = parsed.select("doc_id", "usable", "body",
-                         F.posexplode_outer(features).alias("feature_pos", _FEATURE))
+                         F.posexplode_outer(features).alias("feature_pos", FEATURE))
     reason = (F.when(~F.col("usable"), F.lit(BAD_DOCUMENT))
               .when(F.col("feature_pos").isNotNull(), feature_reason()))
     raw = F.when(~F.col("usable"), F.col("body")).otherwise(feature_json())

@@ -47,17 +47,17 @@ def reason(feature) -> str | None:
     return None
 
 
-def _int(v):
+def as_int(v):
     return v if isinstance(v, int) and not isinstance(v, bool) else None
 
 
-def _float(v):
+def as_float(v):
     if isinstance(v, bool) or not isinstance(v, (int, float)):
         return None
     return float(v)
 
 
-def _text(v):
+def as_text(v):
     if v is None:
         return None
     if isinstance(v, str):
@@ -69,7 +69,7 @@ def flatten(meta: dict, feature: dict) -> dict:
     props = feature.get("properties") if isinstance(feature.get("properties"), dict) else {}
     geom = feature.get("geometry") if isinstance(feature.get("geometry"), dict) else {}
     coords = geom.get("coordinates")
-    coords = [_float(c) for c in coords] if isinstance(coords, list) else None
+    coords = [as_float(c) for c in coords] if isinstance(coords, list) else None
     out = {}
     for f in FIELDS:
         kind = f.wire.simpleString()
@@ -86,7 +86,7 @@ def flatten(meta: dict, feature: dict) -> dict:
             continue
         else:
             raw = feature.get(f.source)
-        conv = {"bigint": _int, "int": _int, "double": _float, "string": _text}[kind]
+        conv = {"bigint": as_int, "int": as_int, "double": as_float, "string": as_text}[kind]
         out[f.name] = conv(raw)
     return out
 

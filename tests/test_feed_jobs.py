@@ -84,7 +84,7 @@ def test_fetch_counts(spark, tables_dir):
     per = Counter()
     for d, _pos, feat, _r, flat in ref.features(tables_dir):
         fid = feat.get("id") if isinstance(feat, dict) else None
-        per[(flat["metadata_url"], flat["generated"], ref._text(fid))] += 1
+        per[(flat["metadata_url"], flat["generated"], ref.as_text(fid))] += 1
     got = jobs.id_occurrence_counts(spark, tables_dir)
     assert spark_rows(got) == as_counter((*k, n) for k, n in per.items())
     ids = Counter((u, g) for (u, g, _i) in per)
@@ -97,7 +97,7 @@ def test_document_count_check(spark, tables_dir):
     for doc in ref.load_documents(tables_dir):
         body = ref.parse(doc)
         if body is not None:
-            declared = ref._int(body["metadata"]["count"])
+            declared = ref.as_int(body["metadata"]["count"])
             actual = len(body["features"])
             expected.append((doc["doc_id"], declared, actual, declared == actual))
     assert spark_rows(jobs.document_count_check(spark, tables_dir)) == as_counter(expected)
