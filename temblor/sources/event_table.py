@@ -94,3 +94,12 @@ class EventTable:
             yield
         finally:
             os.unlink(lock)
+
+
+def as_event_table(spark: SparkSession, table) -> EventTable:
+    """``table`` as an event table: a path names a Parquet ``EventTable``; a table object
+    with the same calls (such as ``temblor.sources.jdbc_table.JdbcEventTable``) is used as
+    it is."""
+    if isinstance(table, str):
+        return EventTable(spark, table)
+    return table

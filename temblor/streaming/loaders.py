@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from temblor.functions.clocks import utc_hour
 from temblor.plans import ingest
 from temblor.schema import FEED_DOCUMENT_SCHEMA, table_schema
-from temblor.sources.event_table import EventTable
+from temblor.sources.event_table import as_event_table
 from temblor.sources.messages import stream_topic
 
 
@@ -41,19 +41,22 @@ def run_available(stream: DataFrame, process, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def load_feed_documents(spark: SparkSession, source: str, table_path: str, work_dir: str,
+def load_feed_documents(spark: SparkSession, source: str, table, work_dir: str,
                         feeds: tuple[str, ...] = (ingest.WINDOW, ingest.DAILY),
                         window_filter: bool = True, checkpoint: str | None = None,
                         max_files_per_trigger: int | None = None,
                         key_scan_margin_days: int | None = None) -> DataFrame:
     """Load landed feed documents (a folder or glob of Parquet files) into the event table.
 
+    ``table`` is the path of a Parquet event table or a table object such as a
+    ``JdbcEventTable``.
+
     Documents of the given ``feeds`` are validated (rejects quarantined under ``work_dir``),
     flattened, and their new ids appended. Returns the rows this run appended.
     ``key_scan_margin_days`` limits each batch's stored-id check to nearby dates (see
     ``temblor.plans.ingest.append_new``).
     """
-    table = EventTable(spark, table_path)
+    table = as_event_table(spark, table)
     reader = spark.readStream.schema(FEED_DOCUMENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -68,17 +71,20 @@ def load_feed_documents(spark: SparkSession, source: str, table_path: str, work_
     return batch_outputs(spark, work_dir)
 
 
-def load_messages(spark: SparkSession, source: str, table_path: str, work_dir: str,
+def load_messages(spark: SparkSession, source: str, table, work_dir: str,
                   checkpoint: str | None = None, kafka_servers: str | None = None,
                   max_per_trigger: int | None = None, compat: bool = False,
                   key_scan_margin_days: int | None = None) -> DataFrame:
     """Consume the event topic and append rows whose id is not stored yet.
 
+    ``table`` is the path of a Parquet event table or a table object such as a
+    ``JdbcEventTable``.
+
     Unloadable messages go to ``<work_dir>/batches/*/rejects`` with offset, reason and raw
     text. Returns the rows this run appended. ``key_scan_margin_days`` limits each batch's
     stored-id check to nearby dates (see ``temblor.plans.ingest.append_new``).
     """
-    table = EventTable(spark, table_path)
+    table = as_event_table(spark, table)
     stream = stream_topic(spark, source, kafka_servers, max_per_trigger=max_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
