@@ -74,6 +74,12 @@ def test_window_plan_reads_the_fetch_log_once(spark, sf001):
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
 
 
+def test_magnitude_floor_reaches_the_scan(spark, events_table):
+    text = plan(analytics.min_magnitude_filter(events_table.scan(), 2.5))
+    pushed = re.findall(r"PushedFilters: \[(.*)\]", text)
+    assert pushed and "GreaterThanOrEqual(mag,2.5)" in pushed[0]
+
+
 def test_dated_key_scan_prunes_partitions(spark, events_table):
     near = ingest.stored_keys_near(events_table.scan().select("id", "event_date"),
                                    dt.date(2026, 4, 10), dt.date(2026, 4, 10), 1)
