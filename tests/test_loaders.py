@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from temblor.plans import ingest
 from temblor.session import stream_source
 from temblor.sources import tables
+from temblor.schema import table_schema
 from temblor.sources.event_table import EventTable
 from temblor.streaming import loaders, topic
 from tests import feed_reference as ref
@@ -143,6 +144,36 @@ def test_compaction_is_idempotent(spark, odd, scratch):
     assert key_rows(ingest.compact(spark, table, f"{scratch}/c2")) == first
 
 
+def test_compaction_keeps_the_earliest_version(spark, odd, scratch):
+    table = stored_copy(spark, odd, scratch)
+    kept = {r.id: (r.generated, r.updated, r.mag, r.status)
+            for r in ingest.compact(spark, table, f"{scratch}/c").collect()}
+    rows = pq.read_table(os.path.join(odd, "quake_events.parquet"),
+                         columns=["id", "generated", "updated", "mag", "status"]).to_pylist()
+
+    def order(r):
+        # Earliest generated, then updated, then smallest mag, then status; nulls last.
+        return tuple((r[c] is None, r[c] if r[c] is not None else 0)
+                     for c in ("generated", "updated", "mag", "status"))
+    best = {}
+    for r in rows:
+        if r["id"] is not None and (r["id"] not in best or order(r) < order(best[r["id"]])):
+            best[r["id"]] = r
+    assert set(kept) == set(best)
+    for i, r in best.items():
+        want = (r["generated"], r["updated"], r["mag"], r["status"])
+        assert tuple(norm(x) for x in kept[i]) == tuple(norm(x) for x in want), i
+
+
+def test_reset_leaves_an_empty_table_ready_for_appends(spark, odd, scratch):
+    table = stored_copy(spark, odd, scratch)
+    table.reset()
+    assert table.scan().count() == 0
+    assert table.scan().schema == table_schema()
+    table.append(tables.quake_events(spark, odd).limit(3))
+    assert table.scan().count() == 3
+
+
 def test_drain_resumes_from_checkpoint(spark, sf001, scratch):
     folder = f"{scratch}/topic"
     split_topic(sf001, folder, 2)
