@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from temblor.functions.codec import to_table_form
@@ -101,12 +101,15 @@ def append_new(spark: SparkSession, table: EventTable, candidates: DataFrame,
     removes.
     """
     cand_path, new_path = f"{staging}/candidates", f"{staging}/new"
-    candidates.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(cand_path)
+    # How many candidates (to size the key check) and which dates they cover (to limit the
+    # key scan) are observed while the staging write runs, so they cost no job of their own.
+    facts = Observation("candidates")
+    (candidates.select(*TABLE_COLUMNS)
+     .observe(facts, F.count(F.lit(1)).alias("n"), F.min("event_date").alias("first"),
+              F.max("event_date").alias("last"))
+     .write.mode("overwrite").parquet(cand_path))
+    facts = facts.get
     staged = spark.read.schema(table_schema()).parquet(cand_path)
-    # One small job over the staged candidates: how many (to size the key check) and, when
-    # the key scan is limited, which dates they cover.
-    facts = staged.agg(F.count(F.lit(1)).alias("n"), F.min("event_date").alias("first"),
-                       F.max("event_date").alias("last")).first()
     with table.writer_lock():
         stored = table.scan()
         if key_scan_margin_days is not None:
