@@ -13,8 +13,6 @@ Staged folders are written with ``overwrite`` per batch, so a retried batch star
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,22 +68,6 @@ def message_candidates(batch: DataFrame, compat: bool = False,
     return to_table_form(wire)
 
 
-def stored_keys_near(stored: DataFrame, first: dt.date | None, last: dt.date | None,
-                     margin_days: int) -> DataFrame:
-    """The stored rows whose ``event_date`` lies within ``margin_days`` of ``[first, last]``,
-    and the rows without a date.
-
-    The bounds are literals, so the scan of a date-partitioned table skips every other
-    partition. With no bounds (no candidate has a date) only dateless rows remain.
-    """
-    date = F.col("event_date")
-    if first is None or last is None:
-        return stored.where(date.isNull())
-    lo = first - dt.timedelta(days=margin_days)
-    hi = last + dt.timedelta(days=margin_days)
-    return stored.where(date.isNull() | ((date >= F.lit(lo)) & (date <= F.lit(hi))))
-
-
 def append_new(spark: SparkSession, table: EventTable, candidates: DataFrame,
                staging: str, key_scan_margin_days: int | None = None) -> DataFrame:
     """Append the candidates whose id is not stored; return the appended rows.
@@ -111,10 +93,10 @@ def append_new(spark: SparkSession, table: EventTable, candidates: DataFrame,
     facts = facts.get
     staged = spark.read.schema(table_schema()).parquet(cand_path)
     with table.writer_lock():
-        stored = table.scan()
-        if key_scan_margin_days is not None:
-            stored = stored_keys_near(stored, facts["first"], facts["last"],
-                                      key_scan_margin_days)
+        if key_scan_margin_days is None:
+            stored = table.scan()
+        else:
+            stored = table.scan_near(facts["first"], facts["last"], key_scan_margin_days)
         new = drop_stored(staged, stored, "id", facts["n"])
         new.write.mode("overwrite").parquet(new_path)
         appended = spark.read.schema(table_schema()).parquet(new_path)

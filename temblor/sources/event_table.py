@@ -8,6 +8,7 @@ append only rows whose id is absent.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import os
 from collections.abc import Iterator
 
@@ -18,6 +19,32 @@ from pyspark.sql.utils import AnalysisException
 from temblor.schema import TABLE_COLUMNS, table_schema
 
 
+# Above this many days, a dated scan lists the whole table and filters instead of naming
+# each date folder in one glob.
+MAX_NAMED_DAYS = 400
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def date_bounds(first: dt.date | None, last: dt.date | None,
+                margin_days: int) -> tuple[dt.date, dt.date] | None:
+    """``[first - margin, last + margin]``, or None when there is no first or last date."""
+    if first is None or last is None:
+        return None
+    return first - dt.timedelta(days=margin_days), last + dt.timedelta(days=margin_days)
+
+
+def rows_near_dates(rows: DataFrame, first: dt.date | None, last: dt.date | None,
+                    margin_days: int) -> DataFrame:
+    """The rows whose ``event_date`` lies within ``margin_days`` of ``[first, last]``, and
+    the rows without a date. The bounds are literals, so a partitioned scan is pruned."""
+    date = F.col("event_date")
+    bounds = date_bounds(first, last, margin_days)
+    if bounds is None:
+        return rows.where(date.isNull())
+    lo, hi = bounds
+    return rows.where(date.isNull() | ((date >= F.lit(lo)) & (date <= F.lit(hi))))
+
+
 def _local(path: str) -> str | None:
     if path.startswith("file:"):
         return path[5:]
@@ -52,6 +79,30 @@ class EventTable:
         """Distinct non-null stored ids; the scan reads only the ``id`` column."""
         return self.scan().select("id").where(F.col("id").isNotNull()).distinct()
 
+    def scan_near(self, first: dt.date | None, last: dt.date | None,
+                  margin_days: int) -> DataFrame:
+        """The stored rows dated within ``margin_days`` of ``[first, last]``, and those
+        without a date.
+
+        Only those date folders are listed (one glob naming each of them), so the cost does
+        not grow with the table's history; a span of more than ``MAX_NAMED_DAYS`` days falls
+        back to a pruned scan of the whole table.
+        """
+        bounds = date_bounds(first, last, margin_days)
+        if bounds is not None and (bounds[1] - bounds[0]).days >= MAX_NAMED_DAYS:
+            return rows_near_dates(self.scan(), first, last, margin_days)
+        names = [NULL_PARTITION]
+        if bounds is not None:
+            lo, hi = bounds
+            names += [(lo + dt.timedelta(days=k)).isoformat() for k in range((hi - lo).days + 1)]
+        pattern = f"{self.path}/event_date={{{','.join(names)}}}"
+        try:
+            df = (self.spark.read.schema(table_schema()).option("basePath", self.path)
+                  .parquet(pattern))
+        except AnalysisException:  # none of the folders exists
+            return self.spark.createDataFrame([], table_schema())
+        return rows_near_dates(df.select(*TABLE_COLUMNS), first, last, margin_days)
+
     def reset(self) -> None:
         """Create the table empty, dropping any content."""
         empty = self.spark.createDataFrame([], table_schema())

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from temblor.schema import TABLE_COLUMNS, table_schema
+from temblor.sources.event_table import rows_near_dates
 
 # Parallel range queries per scan and concurrent connections per write.
 DEFAULT_PARTITIONS = 64
@@ -99,6 +100,11 @@ class JdbcEventTable:
         return self._read().select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                                      for f in table_schema().fields])
 
+    def scan_near(self, first, last, margin_days: int) -> DataFrame:
+        """The stored rows dated within ``margin_days`` of ``[first, last]``, and those
+        without a date; the date condition is pushed into the range queries."""
+        return rows_near_dates(self.scan(), first, last, margin_days)
+
     def ids(self) -> DataFrame:
         """Distinct non-null stored ids; the range queries select only ``id``."""
         return self.scan().select("id").where(F.col("id").isNotNull()).distinct()

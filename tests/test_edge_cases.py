@@ -16,6 +16,7 @@ from temblor.operators import analytics, documents, feed, messages
 from temblor.operators.dedup import asc_nulls_last, drop_stored, first_copy
 from temblor.plans import ingest
 from temblor.schema import FEED_DOCUMENT_SCHEMA, MESSAGE_SCHEMA, table_schema
+from temblor.sources.event_table import rows_near_dates
 
 UTC = dt.timezone.utc
 
@@ -394,7 +395,25 @@ def test_dated_key_scan_keeps_nearby_and_dateless_rows(spark):
     rows = [("a", dt.date(2026, 4, 8)), ("b", dt.date(2026, 4, 9)), ("c", dt.date(2026, 4, 12)),
             ("d", dt.date(2026, 4, 13)), ("e", None)]
     stored = spark.createDataFrame(rows, "id string, event_date date")
-    near = ingest.stored_keys_near(stored, dt.date(2026, 4, 10), dt.date(2026, 4, 11), 1)
+    near = rows_near_dates(stored, dt.date(2026, 4, 10), dt.date(2026, 4, 11), 1)
     assert sorted(r.id for r in near.collect()) == ["b", "c", "e"]
-    undated = ingest.stored_keys_near(stored, None, None, 1)
+    undated = rows_near_dates(stored, None, None, 1)
     assert [r.id for r in undated.collect()] == ["e"]
+
+
+def test_dated_table_scan_reads_nearby_folders_and_dateless_rows(spark, scratch):
+    from temblor.sources.event_table import EventTable
+    table = EventTable(spark, f"{scratch}/events")
+    assert table.scan_near(dt.date(2026, 4, 10), dt.date(2026, 4, 10), 1).count() == 0
+    table.reset()
+    rows = [(f"id{i}", d) for i, d in enumerate(
+        [dt.date(2026, 4, 8), dt.date(2026, 4, 9), dt.date(2026, 4, 12), None])]
+    base = spark.createDataFrame(rows, "id string, event_date date")
+    filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in table_schema().fields
+              if f.name not in ("id", "event_date")]
+    table.append(base.select("id", "event_date", *filler))
+    near = table.scan_near(dt.date(2026, 4, 10), dt.date(2026, 4, 11), 1)
+    assert sorted(r.id for r in near.collect()) == ["id1", "id2", "id3"]
+    assert table.scan_near(dt.date(2030, 1, 1), dt.date(2030, 1, 1), 0).count() == 1
+    wide = table.scan_near(dt.date(2020, 1, 1), dt.date(2026, 4, 30), 0)
+    assert wide.count() == 4

@@ -12,7 +12,7 @@ from temblor.operators import analytics, feed, messages
 from temblor.operators.dedup import drop_stored
 from temblor.plans import ingest
 from temblor.sources import tables
-from temblor.sources.event_table import EventTable
+from temblor.sources.event_table import EventTable, rows_near_dates
 
 UTC = dt.timezone.utc
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -81,12 +81,19 @@ def test_magnitude_floor_reaches_the_scan(spark, events_table):
 
 
 def test_dated_key_scan_prunes_partitions(spark, events_table):
-    near = ingest.stored_keys_near(events_table.scan().select("id", "event_date"),
-                                   dt.date(2026, 4, 10), dt.date(2026, 4, 10), 1)
+    near = rows_near_dates(events_table.scan().select("id", "event_date"),
+                           dt.date(2026, 4, 10), dt.date(2026, 4, 10), 1)
     filters = re.findall(r"PartitionFilters: \[(.*)\]", plan(near))
     assert filters and "event_date" in filters[0]
 
 
+def test_dated_key_scan_lists_only_its_date_folders(spark, events_table):
+    near = events_table.scan_near(dt.date(2026, 4, 10), dt.date(2026, 4, 11), 1)
+    folders = {f.split("/event_date=")[1].split("/")[0] for f in near.inputFiles()}
+    assert folders and folders <= {"2026-04-09", "2026-04-10", "2026-04-11", "2026-04-12",
+                                   "__HIVE_DEFAULT_PARTITION__"}
+
+
 def test_charts_aggregate_once(spark, sf001):
     for df in (jobs.hourly_chart(spark, sf001), jobs.magnitude_chart(spark, sf001),
                jobs.distribution_upper_bound(spark, sf001)):
