@@ -10,7 +10,7 @@ table three times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from temblor.functions.clocks import utc_hour
@@ -67,6 +67,8 @@ def refresh(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
     summary = []
     for name, result in dashboard_results(events, agg).items():
         path = f"{out_dir}/{name}"
-        result.write.mode("overwrite").parquet(path)
-        summary.append((name, spark.read.parquet(path).count(), path))
+        # The row count is observed while the result is written, not read back afterwards.
+        written = Observation(name)
+        result.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        summary.append((name, written.get["n"], path))
     return spark.createDataFrame(summary, "result string, n_rows bigint, path string")
