@@ -417,3 +417,14 @@ def test_dated_table_scan_reads_nearby_folders_and_dateless_rows(spark, scratch)
     assert table.scan_near(dt.date(2030, 1, 1), dt.date(2030, 1, 1), 0).count() == 1
     wide = table.scan_near(dt.date(2020, 1, 1), dt.date(2026, 4, 30), 0)
     assert wide.count() == 4
+
+
+def test_empty_candidates_append_nothing(spark, scratch):
+    from temblor.sources.event_table import EventTable
+    table = EventTable(spark, f"{scratch}/events")
+    table.reset()
+    empty = spark.createDataFrame([], table_schema())
+    for margin in (None, 1):
+        got = ingest.append_new(spark, table, empty, f"{scratch}/stage-{margin}", margin)
+        assert got.count() == 0
+    assert table.scan().count() == 0
