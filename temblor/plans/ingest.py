@@ -13,6 +13,8 @@ Staged folders are written with ``overwrite`` per batch, so a retried batch star
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -157,3 +159,22 @@ def compact(spark: SparkSession, table: EventTable, staging: str) -> DataFrame:
         best.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(path)
         table.replace(spark.read.schema(table_schema()).parquet(path))
     return table.scan()
+
+
+def merge_small_files(spark: SparkSession, table: EventTable, staging: str,
+                      first: dt.date, last: dt.date) -> DataFrame:
+    """Rewrite the date partitions ``first`` to ``last`` of a Parquet event table into
+    fewer, larger files, rows unchanged; return those partitions' rows.
+
+    Every 5-minute append adds a file to each date it touches, so a day collects hundreds of
+    small files. Only the named date folders are listed, read and replaced (dynamic partition
+    overwrite), each rebalanced into files of the adaptive target size. The rows are staged
+    first, since a partition cannot be overwritten while it is read, and the table's writer
+    lock is held from the read to the replace, so no concurrent append is lost.
+    """
+    path = f"{staging}/merged"
+    with table.writer_lock():
+        rows = table.scan_near(first, last, 0).where(F.col("event_date").isNotNull())
+        rows.write.mode("overwrite").parquet(path)
+        table.overwrite_dates(spark.read.schema(table_schema()).parquet(path))
+    return table.scan_near(first, last, 0).where(F.col("event_date").isNotNull())

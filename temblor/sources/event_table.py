@@ -122,6 +122,13 @@ class EventTable:
         out = rows.select(*TABLE_COLUMNS).hint("rebalance", "event_date")
         out.write.mode("overwrite").partitionBy("event_date").parquet(self.path)
 
+    def overwrite_dates(self, rows: DataFrame) -> None:
+        """Replace exactly the date partitions that ``rows`` holds with ``rows``; every
+        other partition stays as it is. ``rows`` must not read from this table."""
+        out = rows.select(*TABLE_COLUMNS).hint("rebalance", "event_date")
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date").parquet(self.path))
+
     @contextlib.contextmanager
     def writer_lock(self) -> Iterator[None]:
         """Hold the table's single-writer lock for the duration of a check-then-append.

@@ -165,6 +165,35 @@ def test_compaction_keeps_the_earliest_version(spark, odd, scratch):
         assert tuple(norm(x) for x in kept[i]) == tuple(norm(x) for x in want), i
 
 
+def _files_by_date(table):
+    out = {}
+    for f in table.scan().inputFiles():
+        out.setdefault(f.split("/event_date=")[1].split("/")[0], set()).add(f)
+    return out
+
+
+def test_merging_small_files_keeps_rows_and_other_dates(spark, sf001, scratch):
+    table = EventTable(spark, f"{scratch}/events")
+    table.reset()
+    events = tables.quake_events(spark, sf001)
+    for _ in range(3):
+        table.append(events)
+    dates = sorted(d for d in _files_by_date(table) if d != "__HIVE_DEFAULT_PARTITION__")
+    first, last = dt.date.fromisoformat(dates[0]), dt.date.fromisoformat(dates[3])
+    rows_before = key_rows(table.scan())
+    files_before = _files_by_date(table)
+    merged = ingest.merge_small_files(spark, table, f"{scratch}/m", first, last)
+    assert key_rows(table.scan()) == rows_before
+    assert merged.count() == sum(1 for r in table.scan().select("event_date").collect()
+                                 if r.event_date and first <= r.event_date <= last)
+    files_after = _files_by_date(table)
+    for d in dates[:4]:
+        assert len(files_after[d]) < len(files_before[d])
+    for d in files_before:
+        if d not in dates[:4]:
+            assert files_after[d] == files_before[d], d
+
+
 def test_reset_leaves_an_empty_table_ready_for_appends(spark, odd, scratch):
     table = stored_copy(spark, odd, scratch)
     table.reset()
