@@ -170,7 +170,9 @@ def merge_small_files(spark: SparkSession, table: EventTable, staging: str,
     small files. Only the named date folders are listed, read and replaced (dynamic partition
     overwrite), each rebalanced into files of the adaptive target size. The rows are staged
     first, since a partition cannot be overwritten while it is read, and the table's writer
-    lock is held from the read to the replace, so no concurrent append is lost.
+    lock is held from the read to the replace, so no concurrent append is lost. Where the
+    lock is not available (object stores), merge only days that loaders no longer append to,
+    such as days older than the feed's revision horizon.
     """
     path = f"{staging}/merged"
     with table.writer_lock():
