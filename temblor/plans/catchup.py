@@ -45,9 +45,12 @@ def scan_windows(spark: SparkSession, attempts: DataFrame, landing: str,
 
 def backfill(spark: SparkSession, attempts: DataFrame, table: EventTable, work_dir: str,
              start: dt.datetime, end: dt.datetime, base: str = FEED_SERVICE_BASE,
-             min_magnitude: str = DEFAULT_MIN_MAGNITUDE) -> DataFrame:
+             min_magnitude: str = DEFAULT_MIN_MAGNITUDE,
+             key_scan_margin_days: int | None = None) -> DataFrame:
     """Fetch every due window in ``[start, end)`` not loaded yet and load it like the
-    5-minute ingest (window and floor filter, insert-if-absent). Returns the appended rows."""
+    5-minute ingest (window and floor filter, insert-if-absent). Returns the appended rows.
+    ``key_scan_margin_days`` is passed to ``ingest.append_new``."""
     missing = fetches.window_plan(attempts, start, end)
     landed = land(spark, _requests(missing, base, min_magnitude), f"{work_dir}/landed")
-    return ingest.load_document_batch(spark, landed, table, f"{work_dir}/load")
+    return ingest.load_document_batch(spark, landed, table, f"{work_dir}/load",
+                                      key_scan_margin_days=key_scan_margin_days)
