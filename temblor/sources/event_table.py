@@ -145,7 +145,14 @@ class EventTable:
         try:
             fd = os.open(lock, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
         except FileExistsError as exc:
-            raise RuntimeError(f"another loader is writing {self.path}") from exc
+            try:
+                with open(lock, encoding="utf-8") as fh:
+                    holder = fh.read().strip() or "unknown"
+            except OSError:
+                holder = "unknown"
+            raise RuntimeError(
+                f"another loader is writing {self.path} (lock {lock}, process {holder}); "
+                "if that process is gone, remove the lock file") from exc
         try:
             os.write(fd, str(os.getpid()).encode())
             os.close(fd)

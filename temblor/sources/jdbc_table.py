@@ -116,7 +116,11 @@ class JdbcEventTable:
                 .option("batchsize", str(DEFAULT_BATCH_SIZE)))
 
     def reset(self) -> None:
-        """Drop the table and create it empty with the fixed schema."""
+        """Drop the table and create it empty with the fixed schema.
+
+        Spark creates it without keys; add the unique key on ``id`` with the database's own
+        DDL before loading.
+        """
         empty = self.spark.createDataFrame([], table_schema())
         self._writer(empty).option("truncate", "false").mode("overwrite").save()
 

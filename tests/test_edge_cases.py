@@ -428,3 +428,15 @@ def test_empty_candidates_append_nothing(spark, scratch):
         got = ingest.append_new(spark, table, empty, f"{scratch}/stage-{margin}", margin)
         assert got.count() == 0
     assert table.scan().count() == 0
+
+
+def test_second_writer_is_refused_with_the_lock_named(spark, scratch):
+    import pytest
+    from temblor.sources.event_table import EventTable
+    table = EventTable(spark, f"{scratch}/events")
+    with table.writer_lock():
+        with pytest.raises(RuntimeError, match="events.lock"):
+            with table.writer_lock():
+                pass
+    with table.writer_lock():
+        pass
