@@ -80,6 +80,8 @@ def test_network_volume_with_a_hot_network(events, rows):
     for r in rows:
         groups[(r[5], r[4])].append(r[0])
     assert got == {k: (len(v), len(set(v))) for k, v in groups.items()}
+    text = plan(analytics.network_volume(events))
+    assert text.index("partial_count") > text.index("Exchange hashpartitioning(event_date")
 
 
 @pytest.mark.parametrize("n_incoming_ids", [None, 10])
