@@ -22,3 +22,9 @@ def test_runs_a_job_to_parquet(spark, sf001, scratch):
 def test_refuses_an_unknown_job(sf001):
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", sf001])
+
+
+def test_shows_a_job_without_an_output(sf001, capsys):
+    assert main(["run", "table_freshness", sf001, "--show", "1"]) == 0
+    out = capsys.readouterr().out
+    assert "latest_generated" in out and "has_rows" in out
