@@ -73,7 +73,8 @@ class JdbcEventTable:
         query = f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {self.table}"
         row = (self.spark.read.format("jdbc").options(**self._options())
                .option("query", query).load().first())
-        return row["lo"], row["hi"]
+        # By position: some databases return unquoted aliases in upper case.
+        return row[0], row[1]
 
     def _read(self) -> DataFrame:
         lower, upper = self._bounds()
