@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from temblor.llm import mixing, near_duplicates, sentencepiece_fst, token_counts, toxicity
+from temblor.llm import (language_model, mixing, near_duplicates, page_text, sentencepiece_fst,
+                         similar_vectors, token_counts, toxicity)
 from temblor.llm.staging import staged
 from temblor.session import table_path
 
@@ -82,3 +83,24 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = near_duplicates.near_duplicate_groups(docs, words=2)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                         (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, and which one to keep."""
+    found = similar_vectors.similar_vector_groups(
+        _read(spark, sf_dir, "embeddings", "vec_id", "embedding"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                        (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _read(spark, sf_dir, "pages", "page_id", "url", "html")
+    return page_text.extract_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document's words are under the word pairs of all documents."""
+    docs = _read(spark, sf_dir, "documents", "doc_id", "text")
+    return language_model.score_documents(docs).withColumnRenamed("id", "doc_id")

@@ -22,12 +22,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from temblor.llm.components import connected_components
+from temblor.llm.groups import map_groups
 from temblor.llm.staging import staged
 from temblor.llm.words import hash_words, mix, shingles, text_chunks
 
@@ -160,17 +160,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = staged(members, "members")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(other, "block").alias("i"), F.greatest(other, "block").alias("j")))
-    dealt = texts.join(members, F.col("id") == F.col("node")).select(
+    # The texts are shuffled at every size, so that costs grow evenly with the corpus.
+    dealt = texts.hint("merge").join(members, F.col("id") == F.col("node")).select(
         "id", "text", "group", "block", F.inline(pairs))
 
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = list(word_sets(pa.array(rows["text"], pa.large_string()), words))
-        ids, blocks = rows["id"].to_numpy(np.int64), rows["block"].to_numpy()
-        sides = blocks if rows["i"].iat[0] != rows["j"].iat[0] else None
-        a, b = confirmed_links(ids, sets, sides, percent)
-        return pd.DataFrame({"a": a, "b": b})[a != b]
+    def compare(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+        ids, block, i, j = (rows.column(c).to_numpy() for c in ("id", "block", "i", "j"))
+        sets = list(word_sets(rows.column("text"), words))
+        a, b = confirmed_links(ids, sets, block if i[0] != j[0] else None, percent)
+        return {"a": a[a != b], "b": b[a != b]}
 
-    links = dealt.groupBy("group", "i", "j").applyInPandas(compare, "a long, b long")
+    links = map_groups(dealt, ["group", "i", "j"], compare, "a long, b long")
     components = connected_components(links)
     named = (nodes.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "node")
              .join(components, "node", "left")
