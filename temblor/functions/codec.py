@@ -44,16 +44,17 @@ def decode_messages(df: DataFrame, value: str = "value", compat: bool = False) -
     raw = F.col(value).cast("string")
     parsed = F.from_json(raw, schema, {"mode": "PERMISSIVE",
                                       "columnNameOfCorruptRecord": _CORRUPT})
+    # A Variant array takes nothing but strict JSON; one object must be all that it holds.
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))),
+                              "$", "array<variant>")
+    is_object = (F.array_size(whole) == 1) & F.schema_of_variant(
+        F.get(whole, F.lit(0))).startswith("OBJECT")
     # The parsed struct comes out of a one-element generator so that filters on
     # ``decodable`` cannot be pushed below it with the parse inlined (and run twice).
-    out = spread(df).withColumn("raw", raw).select("*", F.explode(F.array(parsed)).alias("_msg"))
-    # from_json flags both malformed text and a field of the wrong type; only the first
-    # needs the (rarely taken) second look at the top-level keys.
-    is_object = (
-        F.col("_msg").isNotNull()
-        & (F.col(f"_msg.{_CORRUPT}").isNull() | F.json_object_keys("raw").isNotNull())
-    )
-    out = out.withColumn("decodable", F.coalesce(is_object, F.lit(False)))
+    out = spread(df).withColumn("raw", raw).select("*", F.explode(F.array(
+        F.struct(parsed.alias("fields"), is_object.alias("is_object")))).alias("_both"))
+    out = out.select("*", F.col("_both.fields").alias("_msg"),
+                     F.coalesce("_both.is_object", F.lit(False)).alias("decodable"))
     fields = []
     for f in wire_schema(compat).fields:
         target = "magType" if f.name == "magtype" else f.name

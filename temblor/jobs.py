@@ -209,7 +209,7 @@ def coordinate_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = feed.parse_documents(tables.feed_documents(spark, tables_dir))
     flat = feed.flatten_features(feed.explode_features(parsed).withColumn(
         "n_coordinates",
-        F.size(F.expr(f"try_variant_get({feed.FEATURE}, '$.geometry.coordinates', "
+        F.array_size(F.expr(f"try_variant_get({feed.FEATURE}, '$.geometry.coordinates', "
                       "'array<variant>')"))))
     return flat.select("doc_id", "feature_pos", "geometry_coordinates", "longitude",
                        "latitude", "radius",

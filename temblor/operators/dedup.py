@@ -54,13 +54,14 @@ def drop_stored(incoming: DataFrame, stored: DataFrame, key: str = "id",
     ``stored`` is any DataFrame with the key column (copies are fine). When the number of
     distinct incoming ids is known and at most ``BROADCAST_ID_LIMIT``, the ids are broadcast
     to a semi-join over the stored column and the few hits are broadcast back to an
-    anti-join. Otherwise both sides are shuffled by key in a plain anti-join (a backfill);
-    stored copies are collapsed first (partial aggregation, in the same hash partitioning as
-    the join), so an id stored many times cannot skew a join task.
+    anti-join. Otherwise both sides are shuffled by key in a plain anti-join (a backfill), whose
+    inputs come straight from their shuffles, so that adaptive execution can split a hot key.
+    Null keys take no part in it.
     """
     if n_incoming_ids is not None and n_incoming_ids <= BROADCAST_ID_LIMIT:
         ids = incoming.select(key).where(F.col(key).isNotNull()).distinct()
         hits = stored_hits(stored, ids, key)
         return incoming.join(F.broadcast(hits), key, "left_anti").select(*incoming.columns)
-    known = stored.select(key).where(F.col(key).isNotNull()).distinct()
-    return incoming.join(known, key, "left_anti").select(*incoming.columns)
+    known = stored.select(key).where(F.col(key).isNotNull())
+    new = incoming.where(F.col(key).isNotNull()).join(known, key, "left_anti")
+    return new.select(*incoming.columns).union(incoming.where(F.col(key).isNull()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from temblor.operators import feed
@@ -47,15 +47,14 @@ def snapshot_metadata(snapshots: DataFrame) -> DataFrame:
     ``parsed`` is true when the snapshot landed with HTTP 200 and its body is one JSON object
     holding a ``metadata`` object. Values that cannot be read are null.
     """
-    parsed = feed.parsed_once(snapshots, F.expr("try_parse_json(body)"), feed.DOC)
+    parsed = feed.read_bodies(snapshots)
     meta_kind = F.expr(f"schema_of_variant(variant_get({feed.DOC}, '$.metadata'))")
     ok = (F.col("http_status") == 200) & meta_kind.startswith("OBJECT")
-    features = F.expr(f"try_variant_get({feed.DOC}, '$.features', 'array<variant>')")
     return parsed.select(
         "doc_id", "source_path", F.coalesce(ok, F.lit(False)).alias("parsed"),
         feed.value_at(feed.DOC, "$.metadata.generated", "bigint").alias("generated"),
         feed.value_at(feed.DOC, "$.metadata.count", "int").alias("count"),
-        F.when(features.isNotNull(), F.size(features)).alias("n_features"))
+        F.array_size(feed.FEATURES).alias("n_features"))
 
 
 def repeated_documents(documents: DataFrame) -> DataFrame:
@@ -114,9 +113,8 @@ def document_load_stats(documents: DataFrame, stored: DataFrame) -> DataFrame:
     the stored ids.
     """
     parsed = feed.parse_documents(documents).where("usable")
-    features = F.expr(f"try_variant_get({feed.DOC}, '$.features', 'array<variant>')")
-    rows = parsed.select("doc_id", "feed",
-                         F.posexplode_outer(features).alias("feature_pos", feed.FEATURE))
+    rows = feed.with_features(parsed.select("doc_id", "feed", feed.FEATURES),
+                              F.posexplode_outer(feed.FEATURES))
     accepted = F.col("feature_pos").isNotNull() & feed.feature_reason().isNull()
     rows = rows.select("doc_id", "feed", "feature_pos", accepted.alias("accepted"),
                        F.when(accepted, feed.value_at(feed.FEATURE, "$.id", "string")).alias("id"))
@@ -172,10 +170,12 @@ def nesting_depth(schema: str) -> tuple[int, bool]:
     return deepest, "VARIANT" not in "".join(plain)
 
 
-def json_leaves(values: DataFrame, key: str, variant: str, compat: bool = False) -> DataFrame:
+def json_leaves(values: DataFrame, key: str, variant: str, compat: bool = False,
+                root: Column | None = None, in_array: bool = False) -> DataFrame:
     """Every leaf of a Variant column as ``(key, path, value)``.
 
-    The path joins object keys and array positions from the root with ``_``. Leaves are
+    The path joins object keys and array positions with ``_``, from the root or from the path
+    ``root`` where the value lies (``in_array`` says that it lies in an array). Leaves are
     scalars, JSON null included; empty objects and arrays give no row; colliding paths stay
     separate rows. ``compat=True`` drops scalars that sit directly inside an array (such as
     coordinates), as the old flattener did.
@@ -190,8 +190,8 @@ def json_leaves(values: DataFrame, key: str, variant: str, compat: bool = False)
         return values.sparkSession.createDataFrame(
             [], f"{key} {values.schema[key].dataType.simpleString()}, path string, value string")
     steps, exact = nesting_depth(schema)
-    rows = values.select(F.col(key), F.lit(None).cast("string").alias("path"),
-                         F.col(variant).alias("v"), F.lit(False).alias("in_array"))
+    rows = values.select(F.col(key), (F.lit(None) if root is None else root).cast("string").alias("path"),
+                         F.col(variant).alias("v"), F.lit(in_array).alias("in_array"))
     while True:
         for _ in range(max(steps, 1)):
             rows = (rows.select(key, F.explode(F.expr(_STEP)).alias("n"))
@@ -204,6 +204,20 @@ def json_leaves(values: DataFrame, key: str, variant: str, compat: bool = False)
 
 
 def nested_flatten(documents: DataFrame, compat: bool = False) -> DataFrame:
-    """Every leaf of every usable document body as ``(doc_id, path, value)``."""
+    """Every leaf of every usable document body as ``(doc_id, path, value)``.
+
+    Top-level values are walked one by one, and of ``features`` each element, so that a document
+    of any size fits. A top-level string that starts like an object or array and parses as one
+    is read as one.
+    """
     usable = feed.parse_documents(documents).where("usable")
-    return json_leaves(usable, "doc_id", feed.DOC, compat)
+    rows = feed.with_features(usable.select("doc_id", feed.FEATURES), F.posexplode(feed.FEATURES))
+    features = json_leaves(rows, "doc_id", feed.FEATURE, compat,
+                           F.concat(F.lit("features_"), F.col("feature_pos")), True)
+    top = usable.select("doc_id", F.explode(F.from_json("body", "map<string,string>"))
+                        .alias("path", "value")).where("path != 'features'")
+    inner = F.when(F.col("value").rlike(r"^[\[{]"), F.try_parse_json("value"))
+    top = feed.parsed_once(top, inner, "inner")
+    scalars = top.where("inner IS NULL").select("doc_id", "path", "value")
+    nested = json_leaves(top.where("inner IS NOT NULL"), "doc_id", "inner", compat, F.col("path"))
+    return features.union(scalars).union(nested)

@@ -1,8 +1,8 @@
 """Feed documents: validation, explosion into features and flattening into wire rows.
 
-Each landed body is parsed once, into a Variant. The document checks, the explosion of the
-``features`` array and every field extraction then navigate that binary value natively, so no
-row leaves the JVM and no body is parsed twice.
+Each landed body is read once, into its metadata and the text of each feature, and each of these
+small parts becomes a Variant. So a document of any size can be loaded (a Variant holds 128 MiB at
+most), field extractions navigate binary values, and no row leaves the JVM.
 
 A document is *usable* when it landed with HTTP 200 and its body is one JSON object whose
 ``metadata`` object has the keys generated, url, title, status, api and count and whose
@@ -23,7 +23,8 @@ BAD_DOCUMENT = "bad_document"
 MISSING_KEY = "missing_key"
 SHORT_COORDINATES = "short_coordinates"
 
-DOC = "_doc"  # the parsed body
+DOC = "_doc"  # the parsed body without its features
+FEATURES = "_features"  # the text of each element of features, null if that is no array
 FEATURE = "_feature"  # one element of features
 
 
@@ -36,12 +37,14 @@ def value_at(variant: str, path: str, dtype: str) -> Column:
     """The value at a JSON path as ``dtype``, or null when absent or not convertible.
 
     Integer fields take only JSON integers: a number written with a fraction or decimal point
-    gives null rather than being truncated.
+    gives null rather than being truncated. Double fields take only JSON numbers.
     """
     value = F.expr(f"try_variant_get({variant}, '{path}', '{dtype}')")
+    kind = F.expr(f"schema_of_variant(variant_get({variant}, '{path}'))")
     if dtype in ("int", "bigint"):
-        kind = F.expr(f"schema_of_variant(variant_get({variant}, '{path}'))")
         value = F.when(kind == "BIGINT", value)
+    elif dtype == "double":
+        value = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), value)
     return value
 
 
@@ -55,13 +58,31 @@ def parsed_once(df: DataFrame, expr: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+def read_bodies(docs: DataFrame) -> DataFrame:
+    """Add ``_doc``, the body's metadata as ``{"metadata": ...}``, and ``_features``.
+
+    Both are null unless the body is exactly one JSON object. The body is read as the only
+    element of an array, so that text or a second object behind the first is noticed.
+    """
+    body = F.from_json(F.concat(F.lit("["), "body", F.lit("]")),
+                       "array<struct<metadata: string, features: array<string>>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    read = parsed_once(docs, body, "_body")
+    only = F.when(F.array_size("_body") == 1, F.get("_body", F.lit(0)))
+    # A string of metadata loses its quotes here, but no string is an object with keys.
+    metadata = F.concat(F.lit('{"metadata":'), F.coalesce(only["metadata"], F.lit("null")),
+                        F.lit("}"))
+    doc = F.when(only.isNotNull(), F.try_parse_json(metadata))
+    return parsed_once(read.withColumn(FEATURES, only["features"]), doc, DOC).drop("_body")
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add ``_doc`` (the parsed body) and ``usable`` to landed feed documents."""
-    parsed = parsed_once(spread(docs), F.expr("try_parse_json(body)"), DOC)
+    """Add the parsed body (see ``read_bodies``) and ``usable`` to landed feed documents."""
+    parsed = read_bodies(spread(docs))
     usable = (F.col("http_status") == 200) & F.col(DOC).isNotNull()
     for key in METADATA_KEYS:
         usable = usable & has_path(DOC, f"$.metadata.{key}")
-    usable = usable & F.expr(f"try_variant_get({DOC}, '$.features', 'array<variant>')").isNotNull()
+    usable = usable & F.col(FEATURES).isNotNull()
     return parsed.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
@@ -70,10 +91,15 @@ def explode_features(parsed: DataFrame) -> DataFrame:
 
     Empty feature arrays give no rows. Copies of a feature inside a document stay as rows.
     """
-    features = F.expr(f"try_variant_get({DOC}, '$.features', 'array<variant>')")
-    return (parsed.where("usable")
-            .select("*", F.posexplode(features).alias("feature_pos", FEATURE))
-            .withColumn("feature_pos", F.col("feature_pos").cast("int")))
+    return with_features(parsed.where("usable"), F.posexplode(FEATURES))
+
+
+def with_features(parsed: DataFrame, generator: Column) -> DataFrame:
+    """Explode feature texts with ``generator`` into ``feature_pos`` and the parsed feature."""
+    rows = parsed.select("*", generator.alias("feature_pos", "_text")).drop(FEATURES)
+    feature = F.try_parse_json(F.coalesce("_text", F.lit("null")))
+    return parsed_once(rows.withColumn("feature_pos", F.col("feature_pos").cast("int")),
+                       feature, FEATURE).drop("_text")
 
 
 def feature_reason(feature: str = FEATURE) -> Column:
@@ -119,7 +145,7 @@ def flatten_features(features: DataFrame, compat: bool = False) -> DataFrame:
     old producer took it. Absent keys and missing coordinates give null.
     """
     cols = [_feature_column(f, compat).alias(f.name) for f in FIELDS]
-    keep = [c for c in features.columns if c not in (DOC, FEATURE, "body")]
+    keep = [c for c in features.columns if c not in (DOC, FEATURES, FEATURE, "body")]
     return features.select(*keep, *cols)
 
 
@@ -134,8 +160,7 @@ def document_metadata(parsed: DataFrame) -> DataFrame:
         "*",
         value_at(DOC, "$.metadata.generated", "bigint").alias("generated"),
         value_at(DOC, "$.metadata.count", "int").alias("count"),
-        F.size(F.expr(f"try_variant_get({DOC}, '$.features', 'array<variant>')"))
-        .alias("n_features"),
+        F.array_size(FEATURES).alias("n_features"),
     )
 
 
@@ -162,10 +187,8 @@ def rejections(documents: DataFrame) -> DataFrame:
 
 def rejections_of(parsed: DataFrame) -> DataFrame:
     """``rejections`` of documents already passed through ``parse_documents``."""
-    features = F.when(F.col("usable"),
-                      F.expr(f"try_variant_get({DOC}, '$.features', 'array<variant>')"))
-    rows = parsed.select("doc_id", "usable", "body",
-                         F.posexplode_outer(features).alias("feature_pos", FEATURE))
+    rows = with_features(parsed.select("doc_id", "usable", "body", FEATURES),
+                         F.posexplode_outer(F.when(F.col("usable"), F.col(FEATURES))))
     reason = (F.when(~F.col("usable"), F.lit(BAD_DOCUMENT))
               .when(F.col("feature_pos").isNotNull(), feature_reason()))
     raw = F.when(~F.col("usable"), F.col("body")).otherwise(feature_json())

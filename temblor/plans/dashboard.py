@@ -39,8 +39,10 @@ def dashboard_results(events: DataFrame, agg: DataFrame | None = None) -> dict[s
     if agg is None:
         agg = aggregates(events)
     # grouping_id: 3 = overall, 1 = per hour, 2 = per magnitude.
-    overall = agg.where(F.col("set") == 3).select(
-        F.col("latest").alias("latest_generated"), (F.col("n_events") > 0).alias("has_rows"))
+    # Aggregated once more, since an empty table has no groups but still one freshness row.
+    overall = agg.where(F.col("set") == 3).agg(
+        F.max("latest").alias("latest_generated"),
+        F.coalesce(F.max(F.col("n_events") > 0), F.lit(False)).alias("has_rows"))
     hours = events.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
     per_hour = agg.where((F.col("set") == 1) & F.col("hour").isNotNull()).select(
         "hour", "n_events")

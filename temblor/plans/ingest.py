@@ -8,7 +8,8 @@ Every load runs the same steps on one batch of input:
 4. stage the new rows and append them to the table, partitioned by ``event_date``.
 
 The table is the deduplication state: replaying a batch, or the whole input, adds nothing.
-Staged folders are written with ``overwrite`` per batch, so a retried batch starts clean.
+A batch that is retried after a crash keeps the new rows that its first try staged, and appends
+those that the table still lacks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from temblor.functions.codec import to_table_form
 from temblor.operators import feed, messages
@@ -71,66 +73,72 @@ def message_candidates(batch: DataFrame, compat: bool = False,
 
 
 def append_new(spark: SparkSession, table: EventTable, candidates: DataFrame,
-               staging: str, key_scan_margin_days: int | None = None) -> DataFrame:
+               staging: str) -> DataFrame:
     """Append the candidates whose id is not stored; return the appended rows.
 
     Candidates with a null id are never matched and so always appended (the compatibility
     loader relies on this).
 
-    By default every stored id is checked. ``key_scan_margin_days`` opts into checking only
-    the stored rows dated within that many days of the candidates' own dates (and the
-    dateless ones), which bounds a small batch's key scan by the days it touches instead of
-    the whole history. It is exact as long as no revision moves an event's time by more
-    than the margin; a larger move would store a second row for that id, which compaction
-    removes.
+    ``staging`` belongs to this batch alone. If an earlier try of the batch got as far as staging
+    its new rows, these are the batch's new rows, and only those not stored yet are appended. In
+    the compatibility mode, rows without an id can't be told apart and are then appended again.
     """
     cand_path, new_path = f"{staging}/candidates", f"{staging}/new"
-    # How many candidates (to size the key check) and which dates they cover (to limit the
-    # key scan) are observed while the staging write runs, so they cost no job of their own.
+    # How many candidates there are, to size the key check, is observed while they are staged.
     facts = Observation("candidates")
     (candidates.select(*TABLE_COLUMNS)
-     .observe(facts, F.count(F.lit(1)).alias("n"), F.min("event_date").alias("first"),
-              F.max("event_date").alias("last"))
+     .observe(facts, F.count(F.lit(1)).alias("n"))
      .write.mode("overwrite").parquet(cand_path))
     facts = facts.get
     staged = spark.read.schema(table_schema()).parquet(cand_path)
     with table.writer_lock():
-        if key_scan_margin_days is None:
-            stored = table.scan()
-        else:
-            stored = table.scan_near(facts["first"], facts["last"], key_scan_margin_days)
-        new = drop_stored(staged, stored, "id", facts["n"])
+        first_try = read_complete(spark, new_path)
+        if first_try is not None:
+            missing_path = f"{staging}/missing"
+            drop_stored(first_try, table.scan(), "id", facts["n"]).write.mode(
+                "overwrite").parquet(missing_path)
+            table.append(spark.read.schema(table_schema()).parquet(missing_path))
+            return first_try
+        new = drop_stored(staged, table.scan(), "id", facts["n"])
         new.write.mode("overwrite").parquet(new_path)
         appended = spark.read.schema(table_schema()).parquet(new_path)
         table.append(appended)
     return appended
 
 
+def read_complete(spark: SparkSession, path: str) -> DataFrame | None:
+    """Event rows that a finished write left at ``path``; None if there was none."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return spark.read.schema(table_schema()).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def load_document_batch(spark: SparkSession, documents: DataFrame, table: EventTable,
-                        staging: str, window_filter: bool = True,
-                        key_scan_margin_days: int | None = None) -> DataFrame:
+                        staging: str, window_filter: bool = True) -> DataFrame:
     """Quarantine the rejects of a batch of landed documents and load its new events.
 
     The parsed batch is kept (memory, spilling to disk) while both outputs are written, so
-    every body is parsed once. ``key_scan_margin_days`` is passed to ``append_new``.
+    every body is parsed once.
     """
     parsed = feed.parse_documents(documents).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         feed.rejections_of(parsed).write.mode("overwrite").parquet(f"{staging}/quarantine")
-        return append_new(spark, table, document_candidates(parsed, window_filter), staging,
-                          key_scan_margin_days)
+        return append_new(spark, table, document_candidates(parsed, window_filter), staging)
     finally:
         parsed.unpersist()
 
 
 def load_message_batch(spark: SparkSession, batch: DataFrame, table: EventTable,
-                       staging: str, compat: bool = False,
-                       key_scan_margin_days: int | None = None) -> DataFrame:
+                       staging: str, compat: bool = False) -> DataFrame:
     """Send a batch's unloadable messages to the rejects output and load its new events.
 
     In compatibility mode nothing is rejected: unloadable messages become all-null rows.
     The decoded batch is kept while both outputs are written, so each value is parsed once.
-    ``key_scan_margin_days`` is passed to ``append_new``.
+   
     """
     dec = messages.decoded(batch, compat=compat).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -138,8 +146,7 @@ def load_message_batch(spark: SparkSession, batch: DataFrame, table: EventTable,
             rejected = messages.reject_reason(dec).where(F.col("reason").isNotNull())
             rejected.select("msg_offset", "reason", "raw").write.mode("overwrite").parquet(
                 f"{staging}/rejects")
-        return append_new(spark, table, message_candidates(batch, compat, dec), staging,
-                          key_scan_margin_days)
+        return append_new(spark, table, message_candidates(batch, compat, dec), staging)
     finally:
         dec.unpersist()
 
@@ -153,9 +160,10 @@ def compact(spark: SparkSession, table: EventTable, staging: str) -> DataFrame:
     """
     order = [*asc_nulls_last("generated"), *asc_nulls_last("updated"),
              *asc_nulls_last("mag"), *asc_nulls_last("status")]
-    best = first_copy(table.scan(), "id", order)
     path = f"{staging}/compacted"
     with table.writer_lock():
+        # Listed under the lock: a row appended just before it is part of the new content.
+        best = first_copy(table.scan(), "id", order)
         best.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(path)
         table.replace(spark.read.schema(table_schema()).parquet(path))
     return table.scan()

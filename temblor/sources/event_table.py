@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
+import fcntl
 import os
 from collections.abc import Iterator
 
@@ -54,14 +55,17 @@ def _local(path: str) -> str | None:
 class EventTable:
     """A date-partitioned Parquet event table at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, single_writer: bool = False):
         self.spark = spark
+        self.single_writer = single_writer
         self.path = path.rstrip("/")
 
     def _read(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(table_schema()).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def exists(self) -> bool:
@@ -133,32 +137,32 @@ class EventTable:
     def writer_lock(self) -> Iterator[None]:
         """Hold the table's single-writer lock for the duration of a check-then-append.
 
-        The lock is a marker file created exclusively next to the table; a second loader
-        fails fast instead of racing. Object stores without exclusive create are not locked.
+        The lock is taken on a file next to the table, and the system frees it when its process
+        ends, however that happens. A second loader fails fast instead of racing. Stores without
+        file locks are refused unless the table was opened with ``single_writer``, by which the
+        caller vouches that no other process writes.
         """
         local = _local(self.path)
         if local is None:
+            if not self.single_writer:
+                raise RuntimeError(f"{self.path} is on a store without file locks; open it with "
+                                   "single_writer=True if no other process writes to it")
             yield
             return
         os.makedirs(os.path.dirname(local) or ".", exist_ok=True)
         lock = f"{local}.lock"
-        try:
-            fd = os.open(lock, os.O_CREAT | os.O_EXCL | os.O_WRONLY)
-        except FileExistsError as exc:
+        with open(lock, "a+", encoding="utf-8") as file:
             try:
-                with open(lock, encoding="utf-8") as fh:
-                    holder = fh.read().strip() or "unknown"
-            except OSError:
-                holder = "unknown"
-            raise RuntimeError(
-                f"another loader is writing {self.path} (lock {lock}, process {holder}); "
-                "if that process is gone, remove the lock file") from exc
-        try:
-            os.write(fd, str(os.getpid()).encode())
-            os.close(fd)
+                fcntl.flock(file, fcntl.LOCK_EX | fcntl.LOCK_NB)
+            except BlockingIOError as exc:
+                file.seek(0)
+                holder = file.read().strip() or "unknown"
+                raise RuntimeError(f"another loader is writing {self.path} (lock {lock}, "
+                                   f"process {holder})") from exc
+            file.truncate(0)
+            file.write(str(os.getpid()))
+            file.flush()
             yield
-        finally:
-            os.unlink(lock)
 
 
 def as_event_table(spark: SparkSession, table) -> EventTable:

@@ -9,6 +9,8 @@ the deduplication state, so even a replay from a fresh checkpoint adds no rows.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -28,9 +30,29 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def batch_outputs(spark: SparkSession, work_dir: str, name: str = "new") -> DataFrame:
-    """Rows every batch of a loader run staged under ``work_dir`` (e.g. what it appended)."""
-    return _read_or_empty(spark, f"{work_dir}/batches/*/{name}", table_schema())
+class BatchFolders:
+    """The folders of one run's batches, under the work folder.
+
+    Their names hold the id that the query keeps in its checkpoint: a retried batch finds its own
+    folder again, and a query with a fresh checkpoint never meets another's.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, checkpoint: str):
+        self.spark, self.work_dir, self.checkpoint = spark, work_dir, checkpoint
+        self.done: list[str] = []
+
+    def enter(self, batch_id: int) -> str:
+        """The folder of a batch, which from now on counts as part of this run."""
+        text = self.spark.read.text(f"{self.checkpoint}/metadata").first()[0]
+        path = f"{self.work_dir}/batches/{json.loads(text)['id']}-{batch_id:09d}"
+        self.done.append(path)
+        return path
+
+    def appended(self) -> DataFrame:
+        """The rows that this run's batches appended."""
+        if not self.done:
+            return self.spark.createDataFrame([], table_schema())
+        return self.spark.read.schema(table_schema()).parquet(*[f"{p}/new" for p in self.done])
 
 
 def run_available(stream: DataFrame, process, checkpoint: str) -> None:
@@ -44,8 +66,7 @@ def run_available(stream: DataFrame, process, checkpoint: str) -> None:
 def load_feed_documents(spark: SparkSession, source: str, table, work_dir: str,
                         feeds: tuple[str, ...] = (ingest.WINDOW, ingest.DAILY),
                         window_filter: bool = True, checkpoint: str | None = None,
-                        max_files_per_trigger: int | None = None,
-                        key_scan_margin_days: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Load landed feed documents (a folder or glob of Parquet files) into the event table.
 
     ``table`` is the path of a Parquet event table or a table object such as a
@@ -53,47 +74,44 @@ def load_feed_documents(spark: SparkSession, source: str, table, work_dir: str,
 
     Documents of the given ``feeds`` are validated (rejects quarantined under ``work_dir``),
     flattened, and their new ids appended. Returns the rows this run appended.
-    ``key_scan_margin_days`` limits each batch's stored-id check to nearby dates (see
-    ``temblor.plans.ingest.append_new``).
+   
     """
     table = as_event_table(spark, table)
     reader = spark.readStream.schema(FEED_DOCUMENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source).where(F.col("feed").isin(*feeds))
+    checkpoint = checkpoint or f"{work_dir}/checkpoint"
+    folders = BatchFolders(spark, work_dir, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{work_dir}/batches/{batch_id:09d}"
-        ingest.load_document_batch(spark, batch, table, staging, window_filter,
-                                   key_scan_margin_days)
+        ingest.load_document_batch(spark, batch, table, folders.enter(batch_id), window_filter)
 
-    run_available(stream, process, checkpoint or f"{work_dir}/checkpoint")
-    return batch_outputs(spark, work_dir)
+    run_available(stream, process, checkpoint)
+    return folders.appended()
 
 
 def load_messages(spark: SparkSession, source: str, table, work_dir: str,
                   checkpoint: str | None = None, kafka_servers: str | None = None,
-                  max_per_trigger: int | None = None, compat: bool = False,
-                  key_scan_margin_days: int | None = None) -> DataFrame:
+                  max_per_trigger: int | None = None, compat: bool = False) -> DataFrame:
     """Consume the event topic and append rows whose id is not stored yet.
 
     ``table`` is the path of a Parquet event table or a table object such as a
     ``JdbcEventTable``.
 
     Unloadable messages go to ``<work_dir>/batches/*/rejects`` with offset, reason and raw
-    text. Returns the rows this run appended. ``key_scan_margin_days`` limits each batch's
-    stored-id check to nearby dates (see ``temblor.plans.ingest.append_new``).
+    text. Returns the rows this run appended.
     """
     table = as_event_table(spark, table)
     stream = stream_topic(spark, source, kafka_servers, max_per_trigger=max_per_trigger)
+    checkpoint = checkpoint or f"{work_dir}/checkpoint"
+    folders = BatchFolders(spark, work_dir, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{work_dir}/batches/{batch_id:09d}"
-        ingest.load_message_batch(spark, batch, table, staging, compat,
-                                  key_scan_margin_days)
+        ingest.load_message_batch(spark, batch, table, folders.enter(batch_id), compat)
 
-    run_available(stream, process, checkpoint or f"{work_dir}/checkpoint")
-    return batch_outputs(spark, work_dir)
+    run_available(stream, process, checkpoint)
+    return folders.appended()
 
 
 def live_hourly_counts(spark: SparkSession, loader_work_dir: str, work_dir: str,

@@ -98,21 +98,6 @@ def test_message_loader(spark, scale, scratch, request):
     assert loaders.load_messages(spark, source, table.path, f"{scratch}/run2").count() == 0
 
 
-@pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_loaders_with_a_dated_key_scan_give_the_same_rows(spark, scale, scratch, request):
-    tables_dir = request.getfixturevalue(scale)
-    table = stored_copy(spark, tables_dir, scratch)
-    got = loaders.load_messages(spark, stream_source(tables_dir, "quake_messages"), table.path,
-                                f"{scratch}/run1", key_scan_margin_days=1)
-    assert key_rows(got) == expected_rows(_new_rows(tables_dir).values())
-    docs = loaders.load_feed_documents(spark, stream_source(tables_dir, "feed_documents"),
-                                       table.path, f"{scratch}/run2", key_scan_margin_days=1)
-    stored = {r.id for r in table.scan().select("id").collect()} - {r.id for r in docs.collect()}
-    rows = ref.accepted_rows(tables_dir, window_filter=True)
-    best = ref.first_copies(rows, ref.load_order)
-    assert key_rows(docs) == expected_rows(r for i, r in best.items() if i not in stored)
-
-
 def test_message_loader_batch_invariant(spark, sf001, scratch):
     folder = f"{scratch}/topic"
     split_topic(sf001, folder, 6)

@@ -56,8 +56,8 @@ def test_time_range_prunes_partitions(spark, events_table):
 
 def test_each_body_parsed_once(spark, sf001):
     docs = tables.feed_documents(spark, sf001)
-    assert plan(feed.accepted_rows(docs)).count("parseJson") == 1
-    assert plan(feed.rejections(docs)).count("parseJson") == 1
+    assert plan(feed.accepted_rows(docs)).count("from_json(") == 1
+    assert plan(feed.rejections(docs)).count("from_json(") == 1
     msgs = tables.quake_messages(spark, sf001)
     assert plan(messages.rejects(msgs)).count("from_json(") == 1
 
@@ -66,7 +66,7 @@ def test_each_body_parsed_once(spark, sf001):
     "distinct_hourly_peak", "feed_union", "late_event_breakdown", "document_load_stats",
 ])
 def test_feed_jobs_parse_each_body_once(spark, sf001, name):
-    assert plan(getattr(jobs, name)(spark, sf001)).count("parseJson") == 1
+    assert plan(getattr(jobs, name)(spark, sf001)).count("from_json(") == 1
 
 
 def test_window_plan_reads_the_fetch_log_once(spark, sf001):
