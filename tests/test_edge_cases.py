@@ -424,8 +424,8 @@ def test_empty_candidates_append_nothing(spark, scratch):
     table = EventTable(spark, f"{scratch}/events")
     table.reset()
     empty = spark.createDataFrame([], table_schema())
-    for margin in (None, 1):
-        got = ingest.append_new(spark, table, empty, f"{scratch}/stage-{margin}", margin)
+    for attempt in (1, 2):
+        got = ingest.append_new(spark, table, empty, f"{scratch}/stage-{attempt}")
         assert got.count() == 0
     assert table.scan().count() == 0
 
