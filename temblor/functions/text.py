@@ -66,16 +66,19 @@ def coordinates_text(coords: Column | str) -> Column:
                     F.lit("]"))
 
 
-def hover_text(title: Column | str, time: Column | str, coords: Column | str) -> Column:
+def hover_text(title: Column | str, time: Column | str, coords: Column | str,
+               session_zone: bool = False) -> Column:
     """The three-line HTML map label: title, time (UTC) and coordinates.
 
     Each caption and value sits in a 20px span; a null part becomes empty text and the title
-    is HTML-escaped.
+    is HTML-escaped. With ``session_zone`` the time is written in the session's zone instead.
     """
     def span(c: Column) -> Column:
         return F.concat(F.lit(SPAN_OPEN), F.coalesce(c, F.lit("")), F.lit(SPAN_CLOSE))
 
     when = F.concat(utc_text(time), F.lit("+00:00"))
+    if session_zone:
+        when = F.date_format(_col(time), "yyyy-MM-dd HH:mm:ssxxx")
     return F.concat(
         span(html_escape(title)), F.lit("<br>"),
         span(F.lit("Time:")), F.lit(" "), span(when), F.lit("<br>"),

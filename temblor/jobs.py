@@ -17,7 +17,7 @@ from temblor.functions.clocks import MICROS_PER_DAY
 from temblor.functions.clocks import utc_hour as utc_hour_of
 from temblor.functions.codec import encode_event
 from temblor.functions.text import hour_label as label_of_hour
-from temblor.operators import analytics, documents, feed, fetches, messages
+from temblor.operators import analytics, documents, feed, fetches, messages, revisions
 from temblor.operators.dedup import asc_nulls_last, first_copy
 from temblor.plans import dashboard, producer
 from temblor.schema import FIELD_NAMES, TABLE_COLUMNS
@@ -91,6 +91,15 @@ def hourly_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.hourly_chart(_events(spark, tables_dir))
 
 
+def hourly_chart_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly chart as the original dashboard built it: map labels with times in the
+    session's zone are written first, and an empty table has no chart."""
+    events = _events(spark, tables_dir)
+    labels = analytics.map_points(events, session_zone=True)
+    labels.write.parquet(f"{new_work_dir(spark, 'dashboard-compat')}/map_points")
+    return analytics.hourly_chart(events).where(events.select(F.lit(1)).exists())
+
+
 def magnitude_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Magnitude chart data: count, peak flag and axis bound."""
     return analytics.magnitude_chart(_events(spark, tables_dir))
@@ -316,6 +325,13 @@ def typed_event_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("msg_offset", *TABLE_COLUMNS)
 
 
+def missed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that the feeds or the topic carry and the table lacks, and how far each one got."""
+    return revisions.missed_events(tables.feed_documents(spark, tables_dir),
+                                   tables.quake_messages(spark, tables_dir),
+                                   _events(spark, tables_dir))
+
+
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that cannot load, with reason and raw text."""
     return messages.rejects(tables.quake_messages(spark, tables_dir))
@@ -373,6 +389,13 @@ def feed_to_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      f"{work}/messages", work)
 
 
+def feed_to_messages_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages of the original producer, which sends a document's features all or none."""
+    work = new_work_dir(spark, "produce-compat")
+    return producer.publish_whole_documents(spark, tables.feed_documents(spark, tables_dir),
+                                            f"{work}/messages", work)
+
+
 def message_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic read as a stream from the earliest offset, every record kept."""
     work = new_work_dir(spark, "subscribe")

@@ -170,10 +170,10 @@ def recent_entries(events: DataFrame, n: int = RECENT_ROWS) -> DataFrame:
                       *top.columns)
 
 
-def map_points(events: DataFrame) -> DataFrame:
+def map_points(events: DataFrame, session_zone: bool = False) -> DataFrame:
     """Latitude, longitude and the HTML hover label of every stored row."""
-    return events.select("latitude", "longitude",
-                         hover_text("title", "time", "geometry_coordinates").alias("hover_text"))
+    label = hover_text("title", "time", "geometry_coordinates", session_zone)
+    return events.select("latitude", "longitude", label.alias("hover_text"))
 
 
 def hover_texts(events: DataFrame) -> DataFrame:

@@ -76,10 +76,14 @@ def read_bodies(docs: DataFrame) -> DataFrame:
     return parsed_once(read.withColumn(FEATURES, only["features"]), doc, DOC).drop("_body")
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
-    """Add the parsed body (see ``read_bodies``) and ``usable`` to landed feed documents."""
+def parse_documents(docs: DataFrame, any_status: bool = False) -> DataFrame:
+    """Add the parsed body (see ``read_bodies``) and ``usable`` to landed feed documents.
+
+    With ``any_status``, the body alone decides whether a document is usable."""
     parsed = read_bodies(spread(docs))
-    usable = (F.col("http_status") == 200) & F.col(DOC).isNotNull()
+    usable = F.col(DOC).isNotNull()
+    if not any_status:
+        usable = usable & (F.col("http_status") == 200)
     for key in METADATA_KEYS:
         usable = usable & has_path(DOC, f"$.metadata.{key}")
     usable = usable & F.col(FEATURES).isNotNull()
@@ -102,9 +106,12 @@ def with_features(parsed: DataFrame, generator: Column) -> DataFrame:
                        feature, FEATURE).drop("_text")
 
 
-def feature_reason(feature: str = FEATURE) -> Column:
-    """Null for an accepted feature, else ``missing_key`` or ``short_coordinates``."""
-    missing = F.expr(f"try_variant_get({feature}, '$.id', 'string')").isNull()
+def feature_reason(feature: str = FEATURE, null_ids: bool = False) -> Column:
+    """Null for an accepted feature, else ``missing_key`` or ``short_coordinates``.
+
+    With ``null_ids``, an id may be null as long as its key is there."""
+    missing = F.lit(False) if null_ids else F.expr(
+        f"try_variant_get({feature}, '$.id', 'string')").isNull()
     for key in FEATURE_KEYS:
         missing = missing | ~has_path(feature, f"$.{key}")
     for key in PROPERTY_KEYS:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from temblor.functions.codec import to_table_form
-from temblor.operators import feed, messages
+from temblor.operators import feed, messages, revisions
 from temblor.operators.dedup import asc_nulls_last, drop_stored, first_copy
 from temblor.schema import FIELD_NAMES, TABLE_COLUMNS, table_schema
 from temblor.sources.event_table import EventTable
@@ -165,7 +165,28 @@ def compact(spark: SparkSession, table: EventTable, staging: str) -> DataFrame:
         # Listed under the lock: a row appended just before it is part of the new content.
         best = first_copy(table.scan(), "id", order)
         best.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(path)
-        table.replace(spark.read.schema(table_schema()).parquet(path))
+        table.replace(path)
+    return table.scan()
+
+
+def merge_revisions(table: EventTable, sent: DataFrame, staging: str) -> DataFrame:
+    """Bring the table up to date with the topic messages ``sent``: one row per event, in its
+    latest revision (see ``revisions.latest``). Returns the new content."""
+    with table.writer_lock():
+        rows = messages.typed_rows(messages.decoded(sent)).select(*TABLE_COLUMNS)
+        revisions.latest(table.scan(), rows).write.parquet(f"{staging}/latest")
+        table.replace(f"{staging}/latest")
+    return table.scan()
+
+
+def repair_types(table: EventTable, sent: DataFrame, documents: DataFrame,
+                 staging: str) -> DataFrame:
+    """Restore the magnitude and event types that an older loader lost, from the topic messages
+    ``sent`` and landed feed ``documents``. Returns the new content, rows and copies as before."""
+    with table.writer_lock():
+        repaired = revisions.with_types(table.scan(), revisions.known_types(sent, documents))
+        repaired.write.parquet(f"{staging}/repaired")
+        table.replace(f"{staging}/repaired")
     return table.scan()
 
 
@@ -186,5 +207,5 @@ def merge_small_files(spark: SparkSession, table: EventTable, staging: str,
     with table.writer_lock():
         rows = table.scan_near(first, last, 0).where(F.col("event_date").isNotNull())
         rows.write.mode("overwrite").parquet(path)
-        table.overwrite_dates(spark.read.schema(table_schema()).parquet(path))
+        table.replace(path, first, last)
     return table.scan_near(first, last, 0).where(F.col("event_date").isNotNull())

@@ -10,7 +10,9 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import fcntl
+import json
 import os
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,6 @@ from pyspark.sql.utils import AnalysisException
 
 from temblor.schema import TABLE_COLUMNS, table_schema
 
-
 # Above this many days, a dated scan lists the whole table and filters instead of naming
 # each date folder in one glob.
 MAX_NAMED_DAYS = 400
@@ -73,10 +74,22 @@ class EventTable:
         return self._read() is not None
 
     def scan(self) -> DataFrame:
-        """Every stored row with the fixed 38-column schema; a missing table reads as empty."""
+        """Every stored row with the fixed 38-column schema; a missing table reads as empty.
+
+        While a replacement is unfinished, its rows are read from where they were staged.
+        """
         df = self._read()
         if df is None:
-            return self.spark.createDataFrame([], table_schema())
+            df = self.spark.createDataFrame([], table_schema())
+        unfinished = self._unfinished()
+        if unfinished is not None:
+            staged = self.spark.read.schema(table_schema()).parquet(unfinished["staged"])
+            if unfinished["first"] is None:
+                return staged.select(*TABLE_COLUMNS)
+            replaced = F.col("event_date").between(
+                F.lit(unfinished["first"]).cast("date"), F.lit(unfinished["last"]).cast("date"))
+            df = df.where(~F.coalesce(replaced, F.lit(False))).select(*TABLE_COLUMNS).union(
+                staged.select(*TABLE_COLUMNS))
         return df.select(*TABLE_COLUMNS)
 
     def ids(self) -> DataFrame:
@@ -93,7 +106,8 @@ class EventTable:
         back to a pruned scan of the whole table.
         """
         bounds = date_bounds(first, last, margin_days)
-        if bounds is not None and (bounds[1] - bounds[0]).days >= MAX_NAMED_DAYS:
+        many_days = bounds is not None and (bounds[1] - bounds[0]).days >= MAX_NAMED_DAYS
+        if many_days or self._unfinished() is not None:
             return rows_near_dates(self.scan(), first, last, margin_days)
         names = [NULL_PARTITION]
         if bounds is not None:
@@ -109,6 +123,7 @@ class EventTable:
 
     def reset(self) -> None:
         """Create the table empty, dropping any content."""
+        self._finish_replacement()
         empty = self.spark.createDataFrame([], table_schema())
         empty.write.mode("overwrite").partitionBy("event_date").parquet(self.path)
 
@@ -116,22 +131,55 @@ class EventTable:
         """Append rows in table form; never replaces or merges.
 
         ``REBALANCE`` lets adaptive execution split a date that holds a large share of the
-        rows, so one busy day does not end up in one task and one huge file.
+        rows, so one busy day does not end up in one task and one huge file. A replacement
+        that was interrupted is finished first.
         """
+        self._finish_replacement()
         out = rows.select(*TABLE_COLUMNS).hint("rebalance", "event_date")
         out.write.mode("append").partitionBy("event_date").parquet(self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the content with ``rows``, which must not read from this table."""
-        out = rows.select(*TABLE_COLUMNS).hint("rebalance", "event_date")
-        out.write.mode("overwrite").partitionBy("event_date").parquet(self.path)
+    def replace(self, staged: str, first: dt.date | None = None,
+                last: dt.date | None = None) -> None:
+        """Replace the content with the event rows staged as Parquet at ``staged``.
 
-    def overwrite_dates(self, rows: DataFrame) -> None:
-        """Replace exactly the date partitions that ``rows`` holds with ``rows``; every
-        other partition stays as it is. ``rows`` must not read from this table."""
-        out = rows.select(*TABLE_COLUMNS).hint("rebalance", "event_date")
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        With ``first`` and ``last``, only the partitions of these days are replaced, each of
+        which must have rows in ``staged``. The replacement is noted beside the table before
+        it starts. If it is interrupted, readers take the rows from ``staged`` and the next
+        writer finishes it, so keep that folder until then.
+        """
+        self._finish_replacement()
+        days = [None if d is None else d.isoformat() for d in (first, last)]
+        self._note({"key": uuid.uuid4().hex, "done": False, "staged": staged,
+                    "first": days[0], "last": days[1]})
+        self._finish_replacement()
+
+    def _note(self, entry: dict) -> None:
+        """Add a line to the log of replacements beside the table."""
+        (self.spark.range(1).select(F.lit(json.dumps(entry)).alias("value"))
+         .write.mode("append").text(f"{self.path}.replacements"))
+
+    def _unfinished(self) -> dict | None:
+        """The replacement that was started and not finished, if any."""
+        try:
+            lines = self.spark.read.text(f"{self.path}.replacements").collect()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        entries = [json.loads(line.value) for line in lines]
+        done = {e["key"] for e in entries if e["done"]}
+        return next((e for e in entries if e["key"] not in done), None)
+
+    def _finish_replacement(self) -> None:
+        entry = self._unfinished()
+        if entry is None:
+            return
+        rows = self.spark.read.schema(table_schema()).parquet(entry["staged"])
+        mode = "static" if entry["first"] is None else "dynamic"
+        (rows.select(*TABLE_COLUMNS).hint("rebalance", "event_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy("event_date").parquet(self.path))
+        self._note({"key": entry["key"], "done": True})
 
     @contextlib.contextmanager
     def writer_lock(self) -> Iterator[None]:

@@ -129,11 +129,11 @@ class JdbcEventTable:
         """Insert rows in table form; never replaces or merges."""
         self._writer(rows).mode("append").save()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the content with ``rows``, keeping the table's definition (keys, grants).
-
-        ``rows`` must not read from this table: stage them first, as compaction does.
+    def replace(self, staged: str) -> None:
+        """Replace the content with the event rows staged as Parquet at ``staged``, keeping the
+        table's definition (keys, grants). After an interruption, call it again.
         """
+        rows = self.spark.read.schema(table_schema()).parquet(staged)
         self._writer(rows).option("truncate", "true").mode("overwrite").save()
 
     @contextlib.contextmanager
