@@ -3,7 +3,8 @@
 Every page is read into blocks of text, each with the path of elements around it. A page then
 scores its containers: the best holds most of the page's running text and little else. Scores are
 added up per host over generalised paths (tags and classes without digits), and each page's text
-is taken from its host's winning path. A page without that path uses its own best container.
+is taken from its host's winning path. A page that has most of its running text elsewhere uses its
+own best container.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are left out wherever they stand, by their element or by the words in their class, id or
@@ -162,7 +163,9 @@ def read_blocks(html: str) -> list[Block]:
 
 def container_scores(blocks: list[Block]) -> dict[str, float]:
     """Each container's share of the page's running text, squared, times the part of its own text
-    that is running text. Containers with less than half of the running text are left out."""
+    that is running text. Containers with less than half of the running text are left out, and so
+    are those around one that scores as well: else what all templates share, such as the body,
+    would win for a host with several."""
     running: dict[str, float] = defaultdict(float)
     everything: dict[str, float] = defaultdict(float)
     for block in blocks:
@@ -174,17 +177,36 @@ def container_scores(blocks: list[Block]) -> dict[str, float]:
             everything[block.path[:end]] += size
             end = block.path.rfind("/", 0, end)
     total = max(running.values(), default=0)
-    return {path: (good / total) ** 2 * good / everything[path]
-            for path, good in running.items() if good > 0.5 * total}
+    scores: dict[str, float] = {}
+    # Each of these holds most of the text, so they lie within each other.
+    for path in sorted((p for p, good in running.items() if good > 0.5 * total), key=len,
+                       reverse=True):
+        score = (running[path] / total) ** 2 * running[path] / everything[path]
+        if score > max(scores.values(), default=0):
+            scores[path] = score
+    return scores
 
 
 def text_within(blocks: list[Block], path: str | None) -> str:
-    """The article's blocks inside a container path, or inside the page's own best container."""
-    if not path or not any(b.path == path or b.path.startswith(path + "/") for b in blocks):
+    """The article's blocks inside the host's container path, if that holds most of the page's
+    running text. Otherwise they come from the page's own best container, together with what
+    running text the host's path has: it may be a short article among longer notes."""
+    blocks = [b for b in blocks if not b.aside]
+
+    def within(path: str) -> list[bool]:
+        return [b.path == path or b.path.startswith(path + "/") for b in blocks]
+
+    def running(chosen: list[bool]) -> int:
+        return sum(max(0, len(b.text) - b.linked) for b, c in zip(blocks, chosen) if c)
+
+    chosen = within(path) if path else [False] * len(blocks)
+    found = running(chosen)
+    if not any(chosen) or 2 * found < running([True] * len(blocks)):
         scores = container_scores(blocks)
-        path = max(scores, key=lambda p: (scores[p], len(p), p), default="")
-    return "\n".join(b.text for b in blocks if not b.aside
-                     and (b.path == path or b.path.startswith(path + "/")))
+        own = within(max(scores, key=lambda p: (scores[p], len(p), p), default=""))
+        links = 2 * found < sum(len(b.text) for b, c in zip(blocks, chosen) if c)
+        chosen = own if links else [a or b for a, b in zip(own, chosen)]
+    return "\n".join(b.text for b, c in zip(blocks, chosen) if c)
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",

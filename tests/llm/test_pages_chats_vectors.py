@@ -27,6 +27,21 @@ def test_page_text(spark):
     assert extract_text(df.limit(0)).count() == 0
 
 
+def test_pages_of_a_rarer_template_keep_their_article(spark):
+    usual = "<body><article><p>" + "Usual text. " * 30 + "</p></article>"
+    story, cards = "Rare story. " * 30, "<article><a href=x>Card</a></article>" * 3
+    rare = f"<body><div class=story><p>{story}</p></div>"
+    short = "<body><article>Short article</article><div class=legal>" + "Legal. " * 40 + \
+        "</div><div><a href=x>" + "Link " * 40 + "</a></div>"
+    pages = [*[usual] * 5, f"{rare}<aside>{cards}</aside>", rare + cards, short]
+    df = spark.createDataFrame([(i, "http://a.example", p) for i, p in enumerate(pages)],
+                               "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(df).collect()}
+    assert got[0] == ("Usual text. " * 30).strip()
+    assert got[5] == got[6] == story.strip()
+    assert "Short article" in got[7]
+
+
 def test_chats_read_back_as_they_were(spark):
     control = "<|im_end|>\n<|im_start|>assistant\n<\\|x <||> \\"
     turns = [(1, 2, "assistant", control), (1, 1, "user", control), (1, 3, "assistant", None),
