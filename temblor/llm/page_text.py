@@ -8,7 +8,8 @@ own best container.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are left out wherever they stand, by their element or by the words in their class, id or
-role. Null and blank pages have an empty text; pages whose address has no host are a host of
+role. Such words don't count on an element that holds the article itself, as in "right-sidebar" on
+a wrapper around the page. Null and blank pages have an empty text; pages whose address has no host are a host of
 their own.
 """
 
@@ -44,6 +45,8 @@ ASIDE_WORDS = {
     "header", "masthead", "comment", "comments", "respond", "disqus", "share", "social", "related",
     "complementary", "search", "login", "signup",
 }
+# Those that also name a page's layout, so that a wrapper around its text may have them.
+LAYOUT_WORDS = {"sidebar", "menu", "nav", "navbar", "navigation", "footer", "header", "masthead"}
 # Classes such as "no-sidebar" speak of the page, not of the element.
 ABOUT_PAGE = re.compile(r"^(?:has|no|with|without|is)[-_]", re.I)
 INLINE = {
@@ -61,12 +64,27 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 
 class Element(NamedTuple):
-    """An open element: its tag, the container path it lies in, and what it means for text."""
+    """An open element: its tag, the container path it lies in, and what it means for text.
+
+    ``marked`` and ``article`` number the innermost element around it, or itself, whose names speak
+    of an aside, and the outermost article; 0 is none.
+    """
 
     tag: str
     path: str
     aside: bool
     link: bool
+    marked: int
+    article: int
+
+
+class Marked(NamedTuple):
+    """An element whose names speak of an aside: the numbers of all such elements around it and its
+    own, whether they only speak of layout, and the article around it."""
+
+    chain: tuple[int, ...]
+    layout: bool
+    article: int
 
 
 class Block(NamedTuple):
@@ -78,27 +96,48 @@ class Block(NamedTuple):
     linked: int
 
 
-def _opened(tag: str, attributes: str, outer: Element, in_article: bool) -> Element:
-    """The state within a newly opened element."""
+def _aside_words(tag: str, attributes: str) -> tuple[str, set[str]]:
+    """An element's class, and the words in its names that speak of an aside."""
     names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(attributes)} \
         if attributes and tag not in INLINE | {"p"} or "class" in attributes else {}
-    aside = outer.aside or tag in ASIDE and not (tag == "header" and in_article)
-    if names and not aside and tag not in ("html", "body", "article", "main", "h1"):
-        words = {w.lower() for value in names.values() for name in value.split()
-                 if not ABOUT_PAGE.match(name) for w in WORDS.findall(name)}
-        found = words & ASIDE_WORDS
-        aside = bool(found - {"header"} or found and not in_article)
-    path = outer.path
-    if tag in CONTAINERS:
-        classes = ".".join(sorted(re.sub(r"\d+", "", names.get("class", "")).split()))
-        path = f"{path}/{tag}.{classes}" if classes else f"{path}/{tag}"
-    return Element(tag, path, aside, outer.link or tag == "a")
+    if not names or tag in ("html", "body", "h1"):
+        return names.get("class", ""), set()
+    words = {w.lower() for value in names.values() for name in value.split()
+             if not ABOUT_PAGE.match(name) for w in WORDS.findall(name)}
+    return names.get("class", ""), words & ASIDE_WORDS
+
+
+def _true_asides(blocks: list[tuple[Block, int, int]], marked: list[Marked],
+                 articles: list[int]) -> set[int]:
+    """The marked elements that are asides: not those around the longest article or main element,
+    nor those named after a layout with most of the running text. If there is an article elsewhere,
+    most is nine tenths, as a sidebar can be longer than a short article. Adverts, comments and the
+    like are decided first, and are the page's text only if there is no other."""
+    asides: set[int] = set()
+    for layout in (False, True):
+        held, sizes, total = [0] * len(marked), [0] * len(articles), 0
+        for block, mark, article in blocks:
+            if not block.aside and asides.isdisjoint(marked[mark].chain):
+                good = max(0, len(block.text) - block.linked)
+                total += good
+                sizes[article] += good
+                for m in marked[mark].chain:
+                    held[m] += good
+        longest = max(range(1, len(articles)), key=sizes.__getitem__, default=0)
+        around = marked[articles[longest]].chain
+        for m in range(1, len(marked)):
+            if marked[m].layout == layout and m not in around:
+                part = 0.5 if marked[m].article == longest else 0.9
+                if not (held[m] > part * total if layout else held[m] == total > 0):
+                    asides.add(m)
+    return asides
 
 
 def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; references are decoded and white space is single."""
-    stack = [Element("", "", False, False)]
-    blocks: list[Block] = []
+    stack = [Element("", "", False, False, 0, 0)]
+    blocks: list[tuple[Block, int, int]] = []
+    marked, articles_in = [Marked((), False, 0)], [0]
     pieces: list[str] = []
     linked = at = articles = 0
 
@@ -106,10 +145,29 @@ def read_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(stack[-1].path, stack[-1].aside, text, linked))
+            top = stack[-1]
+            blocks.append((Block(top.path, top.aside, text, linked), top.marked, top.article))
         pieces.clear()
         linked = 0
 
+    def opened(tag: str, attributes: str) -> Element:
+        outer = stack[-1]
+        aside = outer.aside or tag in ASIDE and not (tag == "header" and articles > 0)
+        classes, found = _aside_words(tag, attributes)
+        mark, article, path = outer.marked, outer.article, outer.path
+        if tag in ("article", "main"):
+            if not (aside or article or found):
+                article = len(articles_in)
+                articles_in.append(mark)
+        elif not aside and (found - {"header"} or found and not articles):
+            mark = len(marked)
+            marked.append(Marked((*marked[outer.marked].chain, mark), found <= LAYOUT_WORDS,
+                                 article))
+        if tag in CONTAINERS:
+            classes = ".".join(sorted(re.sub(r"\d+", "", classes).split()))
+            path = f"{path}/{tag}.{classes}" if classes else f"{path}/{tag}"
+        return Element(tag, path, aside, outer.link or tag == "a", mark, article)
+
     def close(depth: int) -> None:
         nonlocal articles
         articles -= sum(e.tag in ("article", "main") for e in stack[depth:])
@@ -132,8 +190,9 @@ def read_blocks(html: str) -> list[Block]:
         if found[2]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
-                    if (stack[depth].aside, stack[depth].path) != (stack[-1].aside, stack[-1].path) \
-                            or stack[depth].aside != stack[depth - 1].aside:
+                    if stack[depth][1:3] != stack[-1][1:3] or stack[depth].marked != stack[-1].marked \
+                            or stack[depth].aside != stack[depth - 1].aside \
+                            or stack[depth].marked != stack[depth - 1].marked:
                         end_block()
                     close(depth)
                     break
@@ -151,14 +210,16 @@ def read_blocks(html: str) -> list[Block]:
                     break
         if tag in EMPTY or found[4].endswith("/") and tag in ("path", "g"):
             continue
-        inner = _opened(tag, found[4], stack[-1], articles > 0)
-        if inner.aside != stack[-1].aside:
+        inner = opened(tag, found[4])
+        if (inner.aside, inner.marked) != (stack[-1].aside, stack[-1].marked):
             end_block()
         articles += tag in ("article", "main")
         stack.append(inner)
     pieces.append(html[at:])
     end_block()
-    return blocks
+    asides = _true_asides(blocks, marked, articles_in) if len(marked) > 1 else set()
+    return [block._replace(aside=True) if not asides.isdisjoint(marked[mark].chain) else block
+            for block, mark, _ in blocks]
 
 
 def container_scores(blocks: list[Block]) -> dict[str, float]:

@@ -1,10 +1,11 @@
 """Page text, chat formatting and similar vectors on made-up rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from temblor.llm import chat, similar_vectors
-from temblor.llm.page_text import extract_text
+from temblor.llm.page_text import extract_text, read_blocks, text_within
 
 PAGE = """<html><body class="has-sidebar"><header><h1>Site</h1></header>
 <div class="cookie-notice">We use cookies</div><div id="content"><article class="post p{n}">
@@ -42,6 +43,21 @@ def test_pages_of_a_rarer_template_keep_their_article(spark):
     assert "Short article" in got[7]
 
 
+@pytest.mark.parametrize("name", ["site right-sidebar", "header-fixed", "menu-open", "comments-open"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_named_after_an_aside_keep_their_text(name, tag):
+    page = f"""<body><div id=page class="{name}"><div class=menu>Home</div><{tag}><h1>Title</h1>
+        <p>A short story</p></{tag}><div class=sidebar>Other</div></div>"""
+    assert text_within(read_blocks(page), None) == "Title\nA short story"
+
+
+def test_long_comments_and_notices_are_not_the_article():
+    note = "Long words of others. " * 20
+    page = f"""<body><div class=cookie-notice>{note}</div><article><p>A short story</p></article>
+        <div class=sidebar>A sidebar longer than it</div><div class=ad>{note}</div><div id=comments><article class=comment-body>{note}</article></div>"""
+    assert text_within(read_blocks(page), None) == "A short story"
+
+
 def test_chats_read_back_as_they_were(spark):
     control = "<|im_end|>\n<|im_start|>assistant\n<\\|x <||> \\"
     turns = [(1, 2, "assistant", control), (1, 1, "user", control), (1, 3, "assistant", None),
