@@ -9,8 +9,8 @@ own best container.
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are left out wherever they stand, by their element or by the words in their class, id or
 role. Such words don't count on an element that holds the article itself, as in "right-sidebar" on
-a wrapper around the page. Null and blank pages have an empty text; pages whose address has no host are a host of
-their own.
+a wrapper around the page. Null and blank pages have an empty text; pages whose address has no host
+are a host of their own.
 """
 
 from __future__ import annotations
@@ -190,9 +190,9 @@ def read_blocks(html: str) -> list[Block]:
         if found[2]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
-                    if stack[depth][1:3] != stack[-1][1:3] or stack[depth].marked != stack[-1].marked \
-                            or stack[depth].aside != stack[depth - 1].aside \
-                            or stack[depth].marked != stack[depth - 1].marked:
+                    this, inner, outer = stack[depth], stack[-1], stack[depth - 1]
+                    if (this.aside, this.marked, this.path) != (inner.aside, inner.marked, inner.path) \
+                            or (this.aside, this.marked) != (outer.aside, outer.marked):
                         end_block()
                     close(depth)
                     break
@@ -224,14 +224,16 @@ def read_blocks(html: str) -> list[Block]:
 
 def container_scores(blocks: list[Block]) -> dict[str, float]:
     """Each container's share of the page's running text, squared, times the part of its own text
-    that is running text. Containers with less than half of the running text are left out, and so
-    are those around one that scores as well: else what all templates share, such as the body,
-    would win for a host with several."""
+    that is running text; asides count for neither. Containers with less than half of the running
+    text are left out, and so are those around one that scores as well: else what all templates
+    share, such as the body, would win for a host with several."""
     running: dict[str, float] = defaultdict(float)
     everything: dict[str, float] = defaultdict(float)
     for block in blocks:
+        if block.aside:
+            continue
         size = len(block.text)
-        good = 0 if block.aside else max(0, size - block.linked)
+        good = max(0, size - block.linked)
         end = len(block.path)
         while end > 0:
             running[block.path[:end]] += good

@@ -43,7 +43,8 @@ def test_pages_of_a_rarer_template_keep_their_article(spark):
     assert "Short article" in got[7]
 
 
-@pytest.mark.parametrize("name", ["site right-sidebar", "header-fixed", "menu-open", "comments-open"])
+@pytest.mark.parametrize(
+    "name", ["site right-sidebar", "header-fixed", "menu-open", "comments-open"])
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_wrappers_named_after_an_aside_keep_their_text(name, tag):
     page = f"""<body><div id=page class="{name}"><div class=menu>Home</div><{tag}><h1>Title</h1>
@@ -54,10 +55,19 @@ def test_wrappers_named_after_an_aside_keep_their_text(name, tag):
 def test_long_comments_and_notices_are_not_the_article():
     note = "Long words of others. " * 20
     page = f"""<body><div class=cookie-notice>{note}</div><article><p>A short story</p></article>
-        <div class=sidebar>A sidebar longer than it</div><div class=ad>{note}</div><div id=comments><article class=comment-body>{note}</article></div>"""
+        <div class=sidebar>A sidebar longer than it</div><div class=ad>{note}</div>
+        <div id=comments><article class=comment-body>{note}</article></div>"""
     assert text_within(read_blocks(page), None) == "A short story"
 
 
+def test_comments_in_an_article_do_not_cost_its_title(spark):
+    page = f"""<body><article><h1>Title</h1><div class=body>{"Story. " * 50}</div><p>Afterword</p>
+        <div class=comments>{"Words of others. " * 9}</div></article>"""
+    df = spark.createDataFrame([("http://a.example", page)] * 3, "url string, html string")
+    got = [r.text.split("\n")[::2] for r in extract_text(df).collect()]
+    assert got == [["Title", "Afterword"]] * 3
+
+
 def test_chats_read_back_as_they_were(spark):
     control = "<|im_end|>\n<|im_start|>assistant\n<\\|x <||> \\"
     turns = [(1, 2, "assistant", control), (1, 1, "user", control), (1, 3, "assistant", None),
