@@ -2,10 +2,10 @@
 
 A source that should give more words than it has enters whole as often as its target allows; the
 rest comes from a sample of its documents. Every document draws a random number u in (0, 1) from
-its content and is ranked by the odds of u over the odds of its inclusion; the lowest ranks enter
-until the source's remaining words are reached. So samples have a fixed size in words, and
-documents with a higher weight enter more often. The last place goes to the document whose size
-fits the gap best.
+its content and is ranked by the odds of u over the odds of its inclusion; from the lowest rank on,
+every document enters that the source's remaining words have room for. So samples have a fixed size
+in words, and documents with a higher weight enter more often. Once less than a usual document is
+missing, the last place goes to the document whose size fits the gap best.
 
 The draw depends on the documents and the seed alone: reruns and retried tasks agree.
 """
@@ -57,6 +57,54 @@ def uniform(*columns: Column, seed: int) -> Column:
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
+def _entered() -> Column:
+    """Whether a document is in one of its source's runs."""
+    place = F.struct("_rank", "_tie")
+    return F.exists("_runs", lambda run: (F.col("size") <= run["most"])
+                    & (run["after"].isNull() | (place > run["after"]))
+                    & (run["cut"].isNull() | (place < run["cut"])))
+
+
+def _fill(light: DataFrame, filled: DataFrame) -> DataFrame:
+    """Go on down each open source's ranking to the next document that has no room.
+
+    A run is what enters on the way: all documents between two places that are no larger than the
+    gap at its start. A source stays open while a usual document is missing and others follow.
+    """
+    place = F.struct("_rank", "_tie")
+    fits = light.join(filled.where("_open"), F.col("_t").eqNullSafe(F.col("_c"))).where(
+        (F.col("size") <= F.col("_gap")) & (F.col("_after").isNull() | (place > F.col("_after")))
+    ).select("_t", "_bin", "_rank", "_tie", "size", "_gap")
+    # Sizes are summed bin by bin, and document by document only in the bin that fills the gap.
+    bins = fits.groupBy("_t", "_bin").agg(F.sum("size").alias("_words"),
+                                          F.first("_gap").alias("_gap"))
+    before = F.sum("_words").over(Window.partitionBy("_t").orderBy("_bin")) - F.col("_words")
+    edge = F.when((F.col("_before") <= F.col("_gap"))
+                  & (F.col("_before") + F.col("_words") > F.col("_gap")),
+                  F.struct("_bin", "_before"))
+    edges = bins.withColumn("_before", before).groupBy(F.col("_t").alias("_e")).agg(
+        F.sum("_words").alias("_all"), F.min(edge).alias("_edge"))
+    near = fits.join(edges, F.col("_t").eqNullSafe(F.col("_e"))
+                     & (F.col("_bin") == F.col("_edge._bin")))
+    reached = F.col("_edge._before") + F.sum("size").over(
+        Window.partitionBy("_t").orderBy("_rank", "_tie"))
+    cuts = near.withColumn("_reached", reached).groupBy(F.col("_t").alias("_n")).agg(
+        F.min(F.when(F.col("_reached") > F.col("_gap"), place)).alias("_cut"),
+        F.max(F.when(F.col("_reached") <= F.col("_gap"), F.col("_reached"))).alias("_got"))
+    found = filled.join(edges, F.col("_c").eqNullSafe(F.col("_e")), "left").join(
+        cuts, F.col("_c").eqNullSafe(F.col("_n")), "left")
+    taken = F.when(F.col("_edge").isNull(), F.coalesce("_all", F.lit(0))).otherwise(
+        F.coalesce("_got", "_edge._before"))
+    gap = F.col("_gap") - taken
+    run = F.struct(F.col("_after").alias("after"), F.col("_cut").alias("cut"),
+                   F.col("_gap").alias("most"))
+    return found.select(
+        "_c", gap.alias("_gap"), "_usual", F.col("_cut").alias("_after"),
+        (F.col("_open") & F.col("_cut").isNotNull() & (gap >= F.col("_usual"))).alias("_open"),
+        F.when(F.col("_open"), F.array_append("_runs", run)).otherwise(F.col("_runs"))
+        .alias("_runs"))
+
+
 def mix(docs: DataFrame, targets: DataFrame, size: Column, key: list[Column],
         source: Column | None = None, weight: Column | None = None, seed: int = 1) -> DataFrame:
     """Add ``copies``, the times that each document enters the mix, and its source's figures.
@@ -89,37 +137,30 @@ def mix(docs: DataFrame, targets: DataFrame, size: Column, key: list[Column],
     chosen = ranked.where("_rest > 0 and size > 0")
     light = staged(chosen.select("_t", "_rank", "_tie", "size", "_rest"), "mix-ranks")
 
-    # Spread each source's ranks evenly over the bins by its own draw's distribution.
     at_bin = F.least(F.floor(F.col("_rank") * RANK_BINS), F.lit(RANK_BINS - 1))
     light = light.withColumn("_bin", at_bin)
-    bins = light.groupBy("_t", "_bin").agg(F.sum("size").alias("_words"),
-                                           F.first("_rest").alias("_rest"))
-    before = F.sum("_words").over(Window.partitionBy("_t").orderBy("_bin")) - F.col("_words")
-    edge = (bins.withColumn("_before", before)
-            .where("_before <= _rest and _before + _words > _rest")
-            .select(F.col("_t").alias("_e"), F.col("_bin").alias("_edge"), "_before"))
-    near = light.join(edge, F.col("_t").eqNullSafe(F.col("_e")) & (F.col("_bin") == F.col("_edge")))
-    reached = F.col("_before") + F.sum("size").over(
-        Window.partitionBy("_t").orderBy("_rank", "_tie").rowsBetween(Window.unboundedPreceding, 0))
-    near = near.withColumn("_reached", reached)
-    cut = near.groupBy("_t").agg(
-        F.min(F.when(F.col("_reached") > F.col("_rest"), F.struct("_rank", "_tie"))).alias("_cut"),
-        F.max(F.when(F.col("_reached") <= F.col("_rest"), F.col("_reached"))).alias("_got"),
-        F.first("_before").alias("_before"), F.first("_rest").alias("_rest"))
-    cut = cut.select(F.col("_t").alias("_c"), "_cut",
-                     (F.col("_rest") - F.coalesce("_got", "_before")).alias("_gap"))
-    # One document from beyond the cut closes the gap, or none if all are over twice as large.
     place = F.struct("_rank", "_tie")
-    last = (light.join(cut, F.col("_t").eqNullSafe(F.col("_c"))).where(place >= F.col("_cut"))
-            .groupBy("_t", "_cut", "_gap")
-            .agg(F.min(F.struct(F.abs(F.col("size") - F.col("_gap")).alias("off"),
-                                place.alias("place"))).alias("_best"))
-            .select(F.col("_t").alias("_c"), "_cut",
-                    F.when(F.col("_best.off") < F.col("_gap"), F.col("_best.place")).alias("_last")))
+    none = F.lit(None).cast("struct<_rank:double,_tie:bigint>")
+    filled = light.groupBy(F.col("_t").alias("_c")).agg(
+        F.first("_rest").alias("_gap"), F.percentile_approx("size", 0.5).alias("_usual")).select(
+        "*", none.alias("_after"), F.lit(True).alias("_open"),
+        F.array().cast("array<struct<after:struct<_rank:double,_tie:bigint>,"
+                       "cut:struct<_rank:double,_tie:bigint>,most:double>>").alias("_runs"))
+    while True:
+        filled = staged(_fill(light, filled), "mix-runs")
+        if filled.where("_open").isEmpty():
+            break
+    # One of the others closes the gap, or none if all are over twice as large.
+    last = (light.join(filled, F.col("_t").eqNullSafe(F.col("_c"))).where(~_entered())
+            .groupBy("_t").agg(F.min(F.struct(F.abs(F.col("size") - F.col("_gap")).alias("off"),
+                                              place.alias("place"))).alias("_best"))
+            .withColumnRenamed("_t", "_b"))
+    fits = F.when(F.col("_best.off") < F.col("_gap"), F.col("_best.place"))
+    last = filled.join(last, F.col("_c").eqNullSafe(F.col("_b")), "left").select(
+        "_c", "_runs", fits.alias("_last"))
     last = staged(last, "mix-cuts")
     out = ranked.join(last, F.col("_t").eqNullSafe(F.col("_c")), "left")
-    sampled = (F.col("_rest") > 0) & (F.col("size") > 0) & (
-        F.col("_cut").isNull() | (place < F.col("_cut"))
-        | F.coalesce(place == F.col("_last"), F.lit(False)))
+    sampled = (F.col("_rest") > 0) & (F.col("size") > 0) & F.coalesce(
+        _entered() | F.coalesce(place == F.col("_last"), F.lit(False)), F.lit(False))
     return out.select("doc.*", "size", "source_size", "target",
                       (F.col("_whole") + sampled.cast("int")).cast("long").alias("copies"))

@@ -117,6 +117,18 @@ def test_mix_reaches_its_targets_and_repeats_itself(spark):
     assert mixing.mix(none, empty, words, [F.col("doc_id")]).count() == 0
 
 
+def test_one_long_document_does_not_end_a_sample(spark):
+    docs = spark.range(40 * 301).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 40).cast("string").alias("source"),
+        F.when(F.col("id") < 40, 12_000).otherwise(50 + F.col("id") % 101).alias("words"))
+    targets = docs.groupBy("source").agg(F.sum("words").alias("source_size")).withColumn(
+        "target", F.col("source_size") / 2)
+    taken = mixing.mix(docs, targets, F.col("words"), [F.col("doc_id")]).groupBy("source").agg(
+        F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"))
+    off = [abs(r.taken - r.target) for r in taken.collect()]
+    assert len(off) == 40 and max(off) <= 50
+
+
 def test_toxicity_is_learnt_from_words(spark):
     draw = random.Random(5)
     rows = []
