@@ -59,8 +59,8 @@ def test_language_model_equals_plain_counts(spark, monkeypatch):
         before.update(["", *w][:len(w)])
         pairs.update(zip(["", *w], w))
     total = sum(single.values())
-    for heavy in (10_000, 20):
-        monkeypatch.setattr(language_model, "HEAVY", heavy)
+    for common in (10_000, 20):
+        monkeypatch.setattr(language_model, "COMMON", common)
         for r in language_model.score_documents(df).collect():
             w = words[r.id]
             scores = [math.log(pairs[a, b] / before[a] if pairs[a, b] > 1
@@ -70,6 +70,21 @@ def test_language_model_equals_plain_counts(spark, monkeypatch):
     assert language_model.score_documents(df.limit(0)).count() == 0
 
 
+def test_a_common_pair_is_spread_over_tasks(spark):
+    rows = spark.range(4000).select("id", F.lit(1).alias("before"), F.lit(2).alias("after"))
+    counts = spark.createDataFrame([(1, 2, 4000)], "before int, after int, n_pair long")
+    joined = language_model.join_counts(rows, counts.hint("merge"), ["before", "after"],
+                                       F.col("n_pair") > 100, "id")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, False)
+    try:
+        parts = joined.where("n_pair = 4000").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(merge)
+    assert sum(r["count"] for r in parts) == 4000
+    assert len(parts) > 1 and max(r["count"] for r in parts) < 3000
+
+
 def test_fingerprints_estimate_and_merge(spark):
     rows, df = documents(spark)
     one = df.select("doc_id", fingerprints.fingerprint(F.col("text"), 2).alias("f"))
