@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from temblor.llm import (language_model, mixing, near_duplicates, page_text, sentencepiece_fst,
-                         similar_vectors, token_counts, toxicity)
+from temblor.llm import (decontamination, language_model, mixing, near_duplicates, page_text,
+                         sentencepiece_fst, similar_vectors, token_counts, toxicity)
 from temblor.llm.staging import staged
 from temblor.session import table_path
 
@@ -104,3 +104,15 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document's words are under the word pairs of all documents."""
     docs = _read(spark, sf_dir, "documents", "doc_id", "text")
     return language_model.score_documents(docs).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark's items, and how many words of them."""
+    found = decontamination.find_benchmark(_read(spark, sf_dir, "documents", "doc_id", "text"),
+                                           _read(spark, sf_dir, "benchmark", "item_id", "text"))
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
