@@ -30,7 +30,7 @@ def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document into pieces and decode them again."""
     model = sentencepiece_fst.read_model(tokenizer_file("piece_bpe_32k.model"))
     docs = _read(spark, sf_dir, "documents", "doc_id", "text")
-    done = sentencepiece_fst.decode_pieces(sentencepiece_fst.encode_texts(docs, model), model)
+    done = sentencepiece_fst.encode_texts(docs, model, decoded_col="decoded")
     return done.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
                        "decoded", F.col("decoded").eqNullSafe(F.col("text")).alias("is_exact"))
 

@@ -128,7 +128,9 @@ def mix(docs: DataFrame, targets: DataFrame, size: Column, key: list[Column],
                 .otherwise(0) + 1e-9).alias("_whole"))
     plan = plan.withColumn("_rest", F.greatest(
         F.col("target") - F.col("_whole") * F.col("source_size"), F.lit(0.0)))
-    share = F.col("_rest") / F.col("source_size")
+    # Sources that enter whole, or have no words, have nothing to sample and so no odds.
+    share = F.when((F.col("_rest") > 0) & (F.col("source_size") > 0),
+                   F.col("_rest") / F.col("source_size"))
     plan = plan.withColumn("_odds", share / (1 - F.least(share, F.lit(1 - 1e-12))))
     ranked = ranked.join(plan, F.col("_s").eqNullSafe(F.col("_t")))
     # The rank as a number in [0, 1), so that ranks can be summed bin by bin first.

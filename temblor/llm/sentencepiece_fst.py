@@ -40,6 +40,8 @@ MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 INFINITE = float("inf")
+REMEMBERED = 50_000
+"""Words, and pairs of pieces, whose solution a process keeps in mind."""
 _compiled: dict[bytes, Transducer] = {}
 
 
@@ -84,8 +86,9 @@ class Transducer:
             node[""] = i
         self.right: dict[int, list] = {}
         self.left: dict[int, list] = {}
-        self.stands = Remembered(lambda pair: self.boundary_stands(*pair))
-        self.known = Remembered(lambda part: array("i", self.shortest_path(part)).tobytes())
+        self.stands = Remembered(lambda pair: self.boundary_stands(*pair), REMEMBERED)
+        self.known = Remembered(lambda part: array("i", self.shortest_path(part)).tobytes(),
+                                REMEMBERED)
 
     def merged(self, text: str) -> tuple[str, list[tuple[str, str]]]:
         """The merge steps that build a piece from its characters: its final form and steps."""
@@ -239,14 +242,18 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(df: DataFrame, model: bytes, text_col: str = "text",
-                 ids_col: str = "piece_ids") -> DataFrame:
+def encode_texts(df: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids",
+                 decoded_col: str | None = None) -> DataFrame:
     """Add the piece ids of a text column as ``array<int>``; other columns pass unchanged.
 
-    A column that already has the name ``ids_col`` is replaced.
+    With ``decoded_col``, the text that the ids stand for is added too, in the same process. Columns
+    that already have these names are replaced.
     """
-    df = df.drop(ids_col)
-    schema = T.StructType([*df.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
+    added = [T.StructField(ids_col, T.ArrayType(T.IntegerType()))]
+    if decoded_col:
+        added.append(T.StructField(decoded_col, T.StringType()))
+    df = df.drop(*[field.name for field in added])
+    schema = T.StructType([*df.schema.fields, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fst = compiled(model)
@@ -256,11 +263,12 @@ def encode_texts(df: DataFrame, model: bytes, text_col: str = "text",
                 texts = rows.column(text_col).to_pylist()
                 ids = [np.zeros(0, np.int32) if t is None else fst.encode(t) for t in texts]
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-                column = pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.concatenate(ids)),
-                    mask=pa.array([t is None for t in texts]))
-                yield pa.RecordBatch.from_arrays([*rows.columns, column],
-                                                 [*rows.schema.names, ids_col])
+                new = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)),
+                                                mask=pa.array([t is None for t in texts]))]
+                if decoded_col:
+                    new.append(pa.array([None if t is None else fst.decode(x.tolist())
+                                         for t, x in zip(texts, ids)], pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], schema.names)
 
     return df.mapInArrow(run, schema)
 

@@ -163,3 +163,16 @@ def test_toxicity_is_learnt_from_words(spark):
     assert sum(right) / len(right) > 0.97
     blank = toxicity.train(known.limit(0), known.limit(0))
     assert {r.toxicity for r in toxicity.add_score(new, blank).collect()} == {0.5}
+
+
+def test_mix_of_sources_at_their_limit_and_without_words(spark):
+    words = {"full": [5, 7, 0, 9], "empty": [0, 0], None: [10] * 40}
+    rows = [(i, s, n) for i, (s, n) in enumerate((s, n) for s, ns in words.items() for n in ns)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long")
+    sizes = docs.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = mixing.source_targets(sizes.withColumn("weight", F.lit(1)))
+    got = mixing.mix(docs, targets, F.col("words"), [F.col("doc_id")]).collect()
+    assert len(got) == len(rows)
+    assert {r.target for r in got if r.source == "full"} == {63.0}
+    assert all(r.copies == 3 for r in got if r.source == "full")
+    assert sum(r.copies * r.size for r in got if r.source is None) == pytest.approx(358, abs=10)
