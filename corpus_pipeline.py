@@ -37,9 +37,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     words = mixing.word_count(F.col("text"))
     sizes = jobs.source_sizes(docs.select("source", words.alias("size")))
     targets = mixing.source_targets(jobs.cycling_weights(sizes))
-    mixed = mixing.mix(docs, targets, words, [F.col("doc_id")])
+    # Packed, so that no column of the documents meets one of the mix with the same name.
+    packed = docs.select(F.struct(*docs.columns).alias("document"))
+    mixed = mixing.mix(packed, targets, mixing.word_count(F.col("document.text")),
+                       [F.col("document.doc_id")], F.col("document.source"))
     times = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return mixed.select(*docs.columns, times.alias("_copy")).drop("_copy")
+    return mixed.select("document.*", times.alias("_copy")).drop("_copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
