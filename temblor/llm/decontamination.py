@@ -1,12 +1,12 @@
 """Finding passages of a benchmark in documents by winnowing.
 
 A window is ten words of a benchmark item in a row, or the whole item if it is shorter. From every
-text, the hashes of its runs of five words are taken, and of each six neighbouring ones the smallest
-is kept. Ten words that a document shares with an item hold six such runs, the same in both, so both
-keep the same one: joining what was kept misses no shared window. Around every hit the document's
-own windows are then compared with the items' as text, so a hit that two hashes share by chance
-counts for nothing. Items that are shorter than a window are found the same way with runs and
-neighbourhoods that are shorter too.
+text, the hashes of its runs of four words are taken, and of each seven neighbouring ones the
+smallest is kept. Ten words that a document shares with an item hold seven such runs, the same in
+both, so both keep the same one: joining what was kept misses no shared window. A hit is then
+extended to the windows of its document, which are compared with the items' as text, so a hash that
+two texts share by chance counts for nothing. Items that are shorter than a window are found the
+same way with runs and neighbourhoods that are shorter too.
 
 Words are runs of letters and digits, every character beyond ASCII being one; A-Z are taken as a-z.
 Null and empty texts have no words and are never hit. Empty tables work. Documents with equal ids
@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from temblor.llm.staging import broadcast_if_small, staged
 
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WINDOW_WORDS = 10
-RUN_WORDS = 5
+MOST_RUN_WORDS = 4
 MOST_BROADCAST = 200_000
 
 
@@ -50,29 +49,33 @@ def _places(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
-def fingerprints(texts: DataFrame, length: int) -> DataFrame:
-    """Explode texts into the fingerprints ``at, print`` that any ``length`` shared words betray.
+def _neighbours(array: str, apart: int, join) -> Column:
+    """Join each element of an array column with the one that many places behind it."""
+    count = F.greatest(F.size(array) - apart, F.lit(0))
+    return F.zip_with(F.slice(array, F.lit(1), count), F.slice(array, F.lit(1 + apart), count), join)
 
-    ``texts`` has a column ``text``; its other columns are kept. ``at`` is the place of a
-    fingerprint's first word, counted from 1.
-    """
-    run = min(RUN_WORDS, length)
-    near = length - run + 1
-    rest = [c for c in texts.columns if c != "text"]
-    hashed = _once(texts, F.transform(words(F.col("text")), lambda w: F.xxhash64(w)),
-                   "_words").drop("text")
-    hashed = _once(hashed, F.transform(_places(F.size("_words") - (run - 1)), lambda i: F.xxhash64(
-        F.slice("_words", i, F.lit(run)))), "_runs").drop("_words")
 
-    def least(i: Column) -> Column:
-        found = F.slice("_runs", i, F.lit(near))
-        return i + F.array_position(found, F.array_min(found)).cast("int") - 1
+def add_fingerprints(texts: DataFrame, length: int, name: str) -> DataFrame:
+    """Add the hashes that any ``length`` words of ``_words`` in a row share with their copies.
 
-    kept = F.array_distinct(F.transform(_places(F.size("_runs") - (near - 1)), least))
-    hashed = _once(hashed, kept, "_kept")
-    prints = F.transform("_kept", lambda i: F.struct(
-        i.alias("at"), F.element_at("_runs", i).alias("print")))
-    return hashed.select(*rest, F.inline(prints))
+    Runs of words, and the smallest hash among neighbouring runs, both grow by joining the array
+    with itself, so a word costs a few steps however long the windows are.
+    """
+    kept = texts.columns
+    df = _once(texts, F.transform("_words", lambda w: F.xxhash64(w)), "_h")
+    run = 1
+    while 2 * run <= min(length, MOST_RUN_WORDS):
+        places = run  # Shifted by its place, a word counts differently in each.
+        df = _once(df, _neighbours("_h", run, lambda a, b: F.shiftleft(a, places).bitwiseXOR(b)),
+                   "_next").select(*kept, F.col("_next").alias("_h"))
+        run *= 2
+    near, reach = length - run + 1, 1
+    while reach < near:
+        step = min(reach, near - reach)
+        df = _once(df, _neighbours("_h", step, lambda a, b: F.least(a, b)),
+                   "_next").select(*kept, F.col("_next").alias("_h"))
+        reach += step
+    return df.select(*kept, F.array_distinct("_h").alias(name))
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
@@ -88,27 +91,25 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
             .groupBy("length", "window").agg(F.collect_set("item").alias("items")))
 
 
-def _hits(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
+def _hits(docs: DataFrame, prints: DataFrame, windows: DataFrame, length: int) -> DataFrame:
     """``key, hash, start, end, items``: where windows of one length occur in the documents.
 
-    ``docs`` has ``key, hash, text``.
+    ``docs`` has ``key, hash, text``, and ``prints`` has ``key, hash`` and the fingerprints.
     """
     windows = windows.where(F.col("length") == length).select("window", "items")
-    known = fingerprints(windows.select(F.col("window").alias("text")), length).select(
-        "print").distinct()
-    found = fingerprints(docs, length).join(broadcast_if_small(known, MOST_BROADCAST), "print")
-    found = found.groupBy(F.col("key").alias("_key"), F.col("hash").alias("_hash")).agg(
-        F.collect_set("at").alias("_at"))
-    near = length - min(RUN_WORDS, length)
+    known = add_fingerprints(windows.select(F.split("window", " ").alias("_words")), length, "p")
+    known = known.select(F.explode("p").alias("print")).distinct()
+    found = prints.select("key", "hash", F.explode(f"prints_{length}").alias("print")).join(
+        broadcast_if_small(known, MOST_BROADCAST), "print")
+    found = found.select(F.col("key").alias("_key"), F.col("hash").alias("_hash")).distinct()
     # Documents go through a shuffle at every size, so that its cost grows evenly with them.
     hit = docs.hint("merge").join(found, F.col("key").eqNullSafe(F.col("_key"))
                                   & (F.col("hash") == F.col("_hash")))
     hit = _once(hit, words(F.col("text")), "_words")
-    last = F.size("_words") - length + 1
-    starts = F.array_distinct(F.flatten(F.transform("_at", lambda i: F.sequence(
-        F.greatest(i - near, F.lit(1)), F.least(i, last)))))
-    around = hit.select("key", "hash", F.inline(F.transform(starts, lambda i: F.struct(
-        i.alias("start"), F.array_join(F.slice("_words", i, F.lit(length)), " ").alias("window")))))
+    around = hit.select("key", "hash", F.inline(F.transform(
+        _places(F.size("_words") - length + 1), lambda i: F.struct(
+            i.alias("start"), F.array_join(F.slice("_words", i, F.lit(length)), " ")
+            .alias("window")))))
     return around.join(broadcast_if_small(windows, MOST_BROADCAST), "window").select(
         "key", "hash", "start", (F.col("start") + length).alias("end"), "items")
 
@@ -130,13 +131,18 @@ def find_benchmark(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                        F.col(text_col).alias("text"))
     windows = staged(benchmark_windows(items.select(
         F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))), "benchmark-windows")
-    hits = None
     # Usually there is one length: that of items with a whole window.
-    for row in windows.select("length").distinct().collect():
-        found = _hits(docs, windows, row.length)
+    lengths = sorted(row.length for row in windows.select("length").distinct().collect())
+    prints = _once(docs, words(F.col("text")), "_words")
+    for length in lengths:
+        prints = add_fingerprints(prints, length, f"prints_{length}")
+    prints = staged(prints.withColumn("n_words", F.size("_words").cast("long"))
+                    .drop("text", "_words"), "fingerprints")
+    hits = None
+    for length in lengths:
+        found = _hits(docs, prints, windows, length)
         hits = found if hits is None else hits.union(found)
-    sizes = docs.select("key", "hash", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                        .cast("long").alias("n_words"))
+    sizes = prints.select("key", "hash", "n_words")
     if hits is None:
         none = F.array().cast(windows.schema["items"].dataType)
         return sizes.select(F.col("key").alias("id"), "n_words",
