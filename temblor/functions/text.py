@@ -14,6 +14,7 @@ SPAN_CLOSE = "</span>"
 # Base address of the feed service and the floor the 5-minute fetch asks for.
 FEED_SERVICE_BASE = "https://quakes.example.net/fdsnws/event/1/query"
 DEFAULT_MIN_MAGNITUDE = "0"
+DAILY_FEED_URL = "https://quakes.example.net/feeds/v2/day/all_events.geojson"
 
 
 def _col(c: Column | str) -> Column:

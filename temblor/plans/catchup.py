@@ -1,54 +1,177 @@
-"""Catch-up fetching: scan the feed service for many windows, or backfill what is missing."""
+"""Fetching from the feed service with a log: what failed is asked for again, in this run or the next.
+
+A run asks for all its documents at once, in parallel, then again for those that failed. Every answer
+is landed before anything is made of it, and every request is noted in the fetch log, from which the
+next run learns what is still missing. Landed documents are loaded by a stream with a checkpoint, so
+each is loaded once, also if a run died between landing and loading.
+
+``fetch`` is the function that does the asking. It takes requests (``request_url`` and, for windows,
+``window_start, window_end, min_magnitude``) and returns the answers that came: landed documents with
+the ``request_url`` that each answers. The default asks the service over HTTP.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
+
+from temblor.functions.text import (
+    DAILY_FEED_URL, DEFAULT_MIN_MAGNITUDE, FEED_SERVICE_BASE, request_url,
+)
+from temblor.operators import feed, fetches
+from temblor.schema import FEED_DOCUMENT_SCHEMA, FETCH_LOG_SCHEMA
+from temblor.sources.feed_service import fetch_documents
+from temblor.streaming import loaders
+
+Fetch = Callable[[DataFrame], DataFrame]
+TRIES = 3
+RETRY_SECONDS = 5.0
+SUCCESS, FAILED = "success", "failed"
+
+
+class FetchLog:
+    """Every request that runs have made: a Parquet table that is only appended to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(FETCH_LOG_SCHEMA).parquet(self.path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], FETCH_LOG_SCHEMA)
 
-from temblor.functions.text import DEFAULT_MIN_MAGNITUDE, FEED_SERVICE_BASE, request_url
-from temblor.operators import fetches
-from temblor.plans import ingest
-from temblor.schema import FEED_DOCUMENT_SCHEMA
-from temblor.sources.event_table import EventTable
-from temblor.sources.feed_service import MAX_PARALLEL_FETCHES, fetch_documents
+    def append(self, requests: DataFrame) -> None:
+        requests.select(*FETCH_LOG_SCHEMA.names).write.mode("append").parquet(self.path)
 
+    def next_run(self) -> int:
+        return (self.read().agg(F.max("run")).first()[0] or 0) + 1
 
-def _requests(windows: DataFrame, base: str, min_magnitude: str) -> DataFrame:
+
+def window_requests(windows: DataFrame, base: str = FEED_SERVICE_BASE,
+                    min_magnitude: str = DEFAULT_MIN_MAGNITUDE) -> DataFrame:
+    """The requests for ``window_start, window_end`` rows."""
     return windows.select(
-        "window_start", "window_end",
-        F.lit(float(min_magnitude)).alias("min_magnitude"),
-        request_url("window_start", "window_end", F.lit(min_magnitude), base)
-        .alias("request_url"))
+        "window_start", "window_end", F.lit(float(min_magnitude)).alias("min_magnitude"),
+        request_url("window_start", "window_end", F.lit(min_magnitude), base).alias("request_url"))
+
 
+def land(requests: DataFrame, fetch: Fetch, folder: str) -> DataFrame:
+    """Ask once for every request and land the answers, so that nothing later asks again."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    fetch(requests).select(*FEED_DOCUMENT_SCHEMA.names, "request_url").write.parquet(path)
+    schema = StructType([*FEED_DOCUMENT_SCHEMA, StructField("request_url", StringType())])
+    return requests.sparkSession.read.schema(schema).parquet(path)
 
-def land(spark: SparkSession, requests: DataFrame, landing: str,
-         max_parallel: int = MAX_PARALLEL_FETCHES) -> DataFrame:
-    """Fetch every request once and land the responses; returns the landed documents.
 
-    Landing right away means a recomputation downstream never fetches again.
+def ask(requests: DataFrame, name: str, log: FetchLog, run: int, folder: str, fetch: Fetch,
+        tries: int = TRIES, delay: float = RETRY_SECONDS) -> DataFrame:
+    """Ask until every request has a usable document or was made ``tries`` times.
+
+    Returns this run's rows of the log. ``name`` is the feed: ``window`` or ``daily``.
     """
-    fetch_documents(requests, max_parallel=max_parallel).write.mode("overwrite").parquet(landing)
-    return spark.read.schema(FEED_DOCUMENT_SCHEMA).parquet(landing)
+    asked = requests.columns
+    for number in range(1, tries + 1):
+        if number > 1 and delay:
+            time.sleep(delay)
+        parsed = feed.parse_documents(land(requests, fetch, folder)).where("usable")
+        usable = parsed.groupBy("request_url").agg(F.min(F.struct(
+            "doc_id", F.array_size(feed.FEATURES).cast("long").alias("n_features"))).alias("got"))
+        log.append(requests.join(usable, "request_url", "left").select(
+            F.lit(run).alias("run"), F.lit(name).alias("feed"),
+            *[(F.col(c) if c in asked else F.lit(None).cast("timestamp")).alias(c)
+              for c in ("window_start", "window_end")],
+            F.lit(number).alias("try_number"), "request_url",
+            F.when(F.col("got").isNull(), FAILED).otherwise(SUCCESS).alias("state"),
+            F.col("got.doc_id").alias("doc_id"), F.col("got.n_features").alias("n_features")))
+        made = log.read().where((F.col("run") == run) & (F.col("feed") == name))
+        failed = made.where((F.col("try_number") == number) & (F.col("state") == FAILED))
+        requests = requests.join(failed.select("request_url"), "request_url", "left_semi")
+        if failed.isEmpty():
+            break
+    return made
+
 
+def load_landed(spark: SparkSession, table, work_dir: str, feeds: tuple[str, ...]) -> DataFrame:
+    """Load the landed documents that no run has loaded yet; returns the rows appended."""
+    # The stream needs a folder to watch, also before the first answer.
+    nothing = spark.createDataFrame([], FEED_DOCUMENT_SCHEMA)
+    nothing.write.mode("ignore").parquet(f"{work_dir}/landed/none")
+    return loaders.load_feed_documents(spark, f"{work_dir}/landed/*", table, work_dir, feeds=feeds)
+
+
+def catch_up(spark: SparkSession, table, work_dir: str, start: dt.datetime, end: dt.datetime,
+             fetch: Fetch = fetch_documents, history: DataFrame | None = None, tries: int = TRIES,
+             delay: float = RETRY_SECONDS, base: str = FEED_SERVICE_BASE,
+             min_magnitude: str = DEFAULT_MIN_MAGNITUDE) -> DataFrame:
+    """Fetch and load every due 5-minute window in ``[start, end)`` that is not loaded yet.
 
-def scan_windows(spark: SparkSession, attempts: DataFrame, landing: str,
+    What is loaded stands in the fetch log under ``work_dir``, which all runs share, and in
+    ``history``, the attempts that other jobs made. Returns this run's requests.
+    """
+    log = FetchLog(spark, f"{work_dir}/log")
+    known = log.read().select("feed", "window_start", "state")
+    if history is not None:
+        known = known.union(history.select("feed", "window_start", "state"))
+    missing = fetches.window_plan(known, start, end)
+    run = log.next_run()
+    made = log.read().limit(0)
+    if not missing.isEmpty():
+        # Planned once: the log grows while the requests are made.
+        plan = f"{work_dir}/plans/{uuid.uuid4().hex}"
+        window_requests(missing, base, min_magnitude).write.parquet(plan)
+        made = ask(spark.read.parquet(plan), feed.WINDOW, log, run, f"{work_dir}/landed", fetch,
+                   tries, delay)
+    load_landed(spark, table, work_dir, (feed.WINDOW,))
+    return made
+
+
+def latest_window(now: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
+    """The last 5-minute window that has ended."""
+    width = fetches.WINDOW.total_seconds()
+    end = dt.datetime.fromtimestamp(now.timestamp() // width * width, dt.timezone.utc)
+    return end - fetches.WINDOW, end
+
+
+class SnapshotRun(NamedTuple):
+    run: int
+    n_requests: int
+    doc_id: int | None
+    n_new: int
+
+
+def daily_snapshot(spark: SparkSession, table, work_dir: str, fetch: Fetch | None = None,
+                   tries: int = TRIES, delay: float = RETRY_SECONDS,
+                   url: str = DAILY_FEED_URL) -> SnapshotRun:
+    """Fetch the whole-day snapshot and load the events that the table lacks.
+
+    Returns how often the run asked, the document that it got, if any, and how many events were new.
+    """
+    log = FetchLog(spark, f"{work_dir}/log")
+    run = log.next_run()
+    request = spark.range(1).select(F.lit(url).alias("request_url"))
+    made = ask(request, feed.DAILY, log, run, f"{work_dir}/landed",
+               fetch or (lambda requests: fetch_documents(requests, feed.DAILY)), tries, delay)
+    n_requests, doc_id = made.agg(F.count(F.lit(1)), F.max("doc_id")).first()
+    new = load_landed(spark, table, work_dir, (feed.DAILY,)).count()
+    return SnapshotRun(run, n_requests, doc_id, new)
+
+
+def scan_windows(attempts: DataFrame, folder: str, fetch: Fetch = fetch_documents,
                  base: str = FEED_SERVICE_BASE,
                  min_magnitude: str = DEFAULT_MIN_MAGNITUDE) -> DataFrame:
-    """Fetch the documents of every window the fetch log names, in parallel."""
+    """Fetch the documents of every window that the fetch attempts name, in parallel."""
     windows = (attempts.where((F.col("feed") == "window") & F.col("window_start").isNotNull()
                               & F.col("window_end").isNotNull())
                .select("window_start", "window_end").distinct())
-    return land(spark, _requests(windows, base, min_magnitude), landing)
-
-
-def backfill(spark: SparkSession, attempts: DataFrame, table: EventTable, work_dir: str,
-             start: dt.datetime, end: dt.datetime, base: str = FEED_SERVICE_BASE,
-             min_magnitude: str = DEFAULT_MIN_MAGNITUDE) -> DataFrame:
-    """Fetch every due window in ``[start, end)`` not loaded yet and load it like the
-    5-minute ingest (window and floor filter, insert-if-absent). Returns the appended rows.
-   """
-    missing = fetches.window_plan(attempts, start, end)
-    landed = land(spark, _requests(missing, base, min_magnitude), f"{work_dir}/landed")
-    return ingest.load_document_batch(spark, landed, table, f"{work_dir}/load")
+    return land(window_requests(windows, base, min_magnitude), fetch, folder).drop("request_url")

@@ -143,3 +143,15 @@ FETCH_ATTEMPT_SCHEMA = T.StructType([
     T.StructField("state", _S, True),
     T.StructField("doc_id", _L, True),
 ])
+
+FETCH_LOG_SCHEMA = T.StructType([
+    T.StructField("run", _I, True),
+    T.StructField("feed", _S, True),
+    T.StructField("window_start", T.TimestampType(), True),
+    T.StructField("window_end", T.TimestampType(), True),
+    T.StructField("try_number", _I, True),
+    T.StructField("request_url", _S, True),
+    T.StructField("state", _S, True),
+    T.StructField("doc_id", _L, True),
+    T.StructField("n_features", _L, True),
+])

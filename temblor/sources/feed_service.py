@@ -3,8 +3,8 @@
 Requests are rows of a DataFrame (one per window); each Spark task fetches the requests of
 its partition, so the number of partitions caps how many fetches run at once. Every response
 becomes a *landed document* row with the same columns as the ``feed_documents`` table, ready
-for the loaders. Fetches have a timeout, and a failed fetch is recorded (status null, body
-null) instead of failing the job, so one bad window never loses the others.
+for the loaders. Fetches have a timeout, and a fetch without an answer gives no row instead of
+failing the job, so one bad window never loses the others.
 """
 
 from __future__ import annotations
@@ -64,7 +64,8 @@ def _fetcher(timeout: float):
 def fetch_documents(requests: DataFrame, feed: str = "window",
                     timeout: float = FETCH_TIMEOUT_SECONDS,
                     max_parallel: int = MAX_PARALLEL_FETCHES) -> DataFrame:
-    """Fetch ``request_url`` of every request row and return landed documents.
+    """Fetch ``request_url`` of every request row and return the landed documents that came, each
+    with its ``request_url``.
 
     ``requests`` has ``request_url`` and, for window fetches, ``window_start``,
     ``window_end`` and ``min_magnitude``. ``doc_id`` is a hash of the URL and fetch time,
@@ -75,7 +76,7 @@ def fetch_documents(requests: DataFrame, feed: str = "window",
                                              if c in requests.columns]).distinct()
     responses = (keyed.select("request_url").repartition(max_parallel, "request_url")
                  .mapInPandas(_fetcher(timeout), _RESPONSE_SCHEMA))
-    landed = keyed.join(responses, "request_url")
+    landed = keyed.join(responses.where("body is not null"), "request_url")
     cols = []
     for field in FEED_DOCUMENT_SCHEMA.fields:
         name = field.name
@@ -90,4 +91,4 @@ def fetch_documents(requests: DataFrame, feed: str = "window",
         else:
             c = F.lit(None)
         cols.append(c.cast(field.dataType).alias(name))
-    return landed.select(*cols)
+    return landed.select(*cols, "request_url")
