@@ -44,15 +44,30 @@ class BatchFolders:
     def enter(self, batch_id: int) -> str:
         """The folder of a batch, which from now on counts as part of this run."""
         text = self.spark.read.text(f"{self.checkpoint}/metadata").first()[0]
-        path = f"{self.work_dir}/batches/{json.loads(text)['id']}-{batch_id:09d}"
+        self.query = f"{self.work_dir}/batches/{json.loads(text)['id']}"
+        path = f"{self.query}-{batch_id:09d}"
         self.done.append(path)
         return path
 
+    def loaded_before(self, batch_id: int) -> DataFrame | None:
+        """The rows that this query's earlier batches appended, in all its runs."""
+        if not batch_id:
+            return None
+        rows = self.spark.read.schema(ingest.STAGED_SCHEMA).parquet(f"{self.query}-*/new")
+        here = F.col("_metadata.file_path").contains(f"-{batch_id:09d}/new/")
+        return rows.where(~here & F.col("_order").isNotNull())
+
     def appended(self) -> DataFrame:
-        """The rows that this run's batches appended."""
+        """The rows that this run's batches appended, without those that gave way to others."""
         if not self.done:
             return self.spark.createDataFrame([], table_schema())
-        return self.spark.read.schema(table_schema()).parquet(*[f"{p}/new" for p in self.done])
+        rows = self.spark.read.schema(ingest.STAGED_SCHEMA).parquet(
+            *[f"{p}/new" for p in self.done])
+        if len(self.done) > 1:
+            gone = self.spark.read.schema(ingest.REPLACED_SCHEMA).parquet(
+                *[f"{p}/replaced" for p in self.done[1:]]).select("id", "_order")
+            rows = rows.join(gone, ["id", "_order"], "left_anti")
+        return rows.select(*table_schema().names)
 
 
 def run_available(stream: DataFrame, process, checkpoint: str) -> None:
@@ -85,7 +100,8 @@ def load_feed_documents(spark: SparkSession, source: str, table, work_dir: str,
     folders = BatchFolders(spark, work_dir, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest.load_document_batch(spark, batch, table, folders.enter(batch_id), window_filter)
+        ingest.load_document_batch(spark, batch, table, folders.enter(batch_id), window_filter,
+                                   folders.loaded_before(batch_id))
 
     run_available(stream, process, checkpoint)
     return folders.appended()
@@ -108,7 +124,8 @@ def load_messages(spark: SparkSession, source: str, table, work_dir: str,
     folders = BatchFolders(spark, work_dir, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ingest.load_message_batch(spark, batch, table, folders.enter(batch_id), compat)
+        ingest.load_message_batch(spark, batch, table, folders.enter(batch_id), compat,
+                                  folders.loaded_before(batch_id))
 
     run_available(stream, process, checkpoint)
     return folders.appended()
@@ -120,13 +137,15 @@ def live_hourly_counts(spark: SparkSession, loader_work_dir: str, work_dir: str,
 
     A second streaming query reads the rows each loader batch appended and maintains a
     stateful ``groupBy(hour).count()``; the state lives in the checkpoint, so a restart
-    counts nothing twice. After every batch the complete counts replace the result table,
-    which is returned as 24 zero-filled rows.
+    counts nothing twice. Rows that the loader replaced by an earlier copy are taken off again.
+    After every batch the complete counts replace the result table, which is returned as 24
+    zero-filled rows.
     """
-    appended = (spark.readStream.schema(table_schema())
-                .parquet(f"{loader_work_dir}/batches/*/new/*.parquet"))
-    counts = appended.groupBy(utc_hour("time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n_new"))
+    changes = (spark.readStream.schema("time timestamp")
+               .parquet(f"{loader_work_dir}/batches/*/{{new,replaced}}/*.parquet"))
+    gone = F.col("_metadata.file_path").rlike("/replaced/[^/]*$")
+    counts = changes.select("time", F.when(gone, -1).otherwise(1).alias("change")).groupBy(
+        utc_hour("time").alias("hour")).agg(F.sum("change").alias("n_new"))
     result = f"{work_dir}/hourly"
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
