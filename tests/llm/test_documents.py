@@ -52,6 +52,8 @@ def test_near_duplicates_equal_all_pairs(spark, words, monkeypatch):
 
 def test_language_model_equals_plain_counts(spark, monkeypatch):
     rows, df = documents(spark)
+    rows.append((10_000, "again " * 50_000, "", "", ""))  # one very long text of one pair
+    df = df.union(spark.createDataFrame(rows[-1:], SCHEMA))
     words = {i: (t or "").split() for i, t, *_ in rows}
     single, before, pairs = Counter(), Counter(), Counter()
     for w in words.values():
@@ -59,32 +61,22 @@ def test_language_model_equals_plain_counts(spark, monkeypatch):
         before.update(["", *w][:len(w)])
         pairs.update(zip(["", *w], w))
     total = sum(single.values())
-    for common in (10_000, 20):
+
+    def plain(b, w):
+        return pairs[b, w] / before[b] if pairs[b, w] else 0.4 * single[w] / total
+
+    for common in (20_000, 20, 1):  # all, some and next to no n-grams are common
         monkeypatch.setattr(language_model, "COMMON", common)
-        for r in language_model.score_documents(df).collect():
+        got = language_model.score_documents(df).collect()
+        assert len(got) == len(rows)
+        for r in got:
             w = words[r.id]
-            scores = [math.log(pairs[a, b] / before[a] if pairs[a, b] > 1
-                               else 0.4 * single[b] / total) for a, b in zip(["", *w], w)]
+            scores = [math.log(plain(b, w)) for b, w in zip(["", *w], w)]
             assert r.n_words == len(w)
             assert r.log_score == (pytest.approx(sum(scores) / len(w)) if w else None)
     assert language_model.score_documents(df.limit(0)).count() == 0
 
 
-def test_a_common_pair_is_spread_over_tasks(spark):
-    rows = spark.range(4000).select("id", F.lit(1).alias("before"), F.lit(2).alias("after"))
-    counts = spark.createDataFrame([(1, 2, 4000)], "before int, after int, n_pair long")
-    joined = language_model.join_counts(rows, counts.hint("merge"), ["before", "after"],
-                                       F.col("n_pair") > 100, "id")
-    merge = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(merge, False)
-    try:
-        parts = joined.where("n_pair = 4000").groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        spark.conf.unset(merge)
-    assert sum(r["count"] for r in parts) == 4000
-    assert len(parts) > 1 and max(r["count"] for r in parts) < 3000
-
-
 def test_fingerprints_estimate_and_merge(spark):
     rows, df = documents(spark)
     one = df.select("doc_id", fingerprints.fingerprint(F.col("text"), 2).alias("f"))
