@@ -9,7 +9,8 @@ own best container.
 Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
 comments are left out wherever they stand, by their element or by the words in their class, id or
 role. Such words don't count on an element that holds the article itself, as in "right-sidebar" on
-a wrapper around the page. Null and blank pages have an empty text; pages whose address has no host
+a wrapper around the page. If other words stand beside them, as in "category-social" or
+"related-work", they don't count either on an element with much running text. Null and blank pages have an empty text; pages whose address has no host
 are a host of their own.
 """
 
@@ -30,8 +31,8 @@ from temblor.llm.staging import staged
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
-    r"|<[!?][^>]*>", re.S | re.I)
+    r"|<(/?)([a-z][^\s/<>]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^<>]*)>"
+    r"|<[!?][^<>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -47,6 +48,19 @@ ASIDE_WORDS = {
 }
 # Those that also name a page's layout, so that a wrapper around its text may have them.
 LAYOUT_WORDS = {"sidebar", "menu", "nav", "navbar", "navigation", "footer", "header", "masthead"}
+# With these beside it, a word of an aside still names the element: "share-buttons", "site-header".
+BESIDE_WORDS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "global",
+    "group", "icons", "inner", "left", "link", "links", "list", "main", "media", "page", "panel",
+    "posts", "primary", "reader", "right", "section", "site", "slot", "top", "widget", "wrap",
+    "wrapper",
+}
+# The header of one of these is that of the article.
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+LONG_TEXT = 200
+"""Characters of running text that a named element must have to count as part of an article."""
+DEEPEST = 300
+"""Paths and names are not told apart below this depth, as in browsers that stop nesting."""
 # Classes such as "no-sidebar" speak of the page, not of the element.
 ABOUT_PAGE = re.compile(r"^(?:has|no|with|without|is)[-_]", re.I)
 INLINE = {
@@ -80,11 +94,13 @@ class Element(NamedTuple):
 
 class Marked(NamedTuple):
     """An element whose names speak of an aside: the numbers of all such elements around it and its
-    own, whether they only speak of layout, and the article around it."""
+    own, whether they only speak of layout, the article around it, and whether its names may speak of
+    something else."""
 
     chain: tuple[int, ...]
     layout: bool
     article: int
+    vague: bool
 
 
 class Block(NamedTuple):
@@ -96,15 +112,26 @@ class Block(NamedTuple):
     linked: int
 
 
-def _aside_words(tag: str, attributes: str) -> tuple[str, set[str]]:
-    """An element's class, and the words in its names that speak of an aside."""
+def _aside_words(tag: str, attributes: str) -> tuple[str, set[str], bool]:
+    """An element's class, the words in its names that speak of an aside, and whether they all stand
+    beside words that may change their meaning."""
     names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(attributes)} \
         if attributes and tag not in INLINE | {"p"} or "class" in attributes else {}
     if not names or tag in ("html", "body", "h1"):
-        return names.get("class", ""), set()
-    words = {w.lower() for value in names.values() for name in value.split()
-             if not ABOUT_PAGE.match(name) for w in WORDS.findall(name)}
-    return names.get("class", ""), words & ASIDE_WORDS
+        return names.get("class", ""), set(), False
+    found: set[str] = set()
+    vague = True
+    for name in " ".join(names.values()).split():
+        if ABOUT_PAGE.match(name):
+            continue
+        words = {w.lower() for w in WORDS.findall(name)}
+        aside = words & ASIDE_WORDS
+        if words & ARTICLE_WORDS:
+            aside -= {"header"}
+        if aside:
+            found |= aside
+            vague = vague and not words <= ASIDE_WORDS | BESIDE_WORDS | ARTICLE_WORDS
+    return names.get("class", ""), found, vague
 
 
 def _true_asides(blocks: list[tuple[Block, int, int]], marked: list[Marked],
@@ -112,7 +139,8 @@ def _true_asides(blocks: list[tuple[Block, int, int]], marked: list[Marked],
     """The marked elements that are asides: not those around the longest article or main element,
     nor those named after a layout with most of the running text. If there is an article elsewhere,
     most is nine tenths, as a sidebar can be longer than a short article. Adverts, comments and the
-    like are decided first, and are the page's text only if there is no other."""
+    like are decided first, and are the page's text only if there is no other. Elements with vague
+    names are no asides if they have most of the text, or a long one within the article."""
     asides: set[int] = set()
     for layout in (False, True):
         held, sizes, total = [0] * len(marked), [0] * len(articles), 0
@@ -127,8 +155,11 @@ def _true_asides(blocks: list[tuple[Block, int, int]], marked: list[Marked],
         around = marked[articles[longest]].chain
         for m in range(1, len(marked)):
             if marked[m].layout == layout and m not in around:
-                part = 0.5 if marked[m].article == longest else 0.9
-                if not (held[m] > part * total if layout else held[m] == total > 0):
+                inside = marked[m].article == longest
+                most = held[m] > (0.5 if inside else 0.9) * total
+                if marked[m].vague and not most:
+                    most = held[m] > 0.5 * total or inside and longest > 0 and held[m] > LONG_TEXT
+                if not (most if layout or marked[m].vague else held[m] == total > 0):
                     asides.add(m)
     return asides
 
@@ -137,7 +168,8 @@ def read_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; references are decoded and white space is single."""
     stack = [Element("", "", False, False, 0, 0)]
     blocks: list[tuple[Block, int, int]] = []
-    marked, articles_in = [Marked((), False, 0)], [0]
+    marked, articles_in = [Marked((), False, 0, False)], [0]
+    standing: dict[str, int] = defaultdict(int)
     pieces: list[str] = []
     linked = at = articles = 0
 
@@ -153,7 +185,8 @@ def read_blocks(html: str) -> list[Block]:
     def opened(tag: str, attributes: str) -> Element:
         outer = stack[-1]
         aside = outer.aside or tag in ASIDE and not (tag == "header" and articles > 0)
-        classes, found = _aside_words(tag, attributes)
+        classes, found, vague = _aside_words(tag, attributes) if len(stack) < DEEPEST \
+            else ("", set(), False)
         mark, article, path = outer.marked, outer.article, outer.path
         if tag in ("article", "main"):
             if not (aside or article or found):
@@ -162,15 +195,17 @@ def read_blocks(html: str) -> list[Block]:
         elif not aside and (found - {"header"} or found and not articles):
             mark = len(marked)
             marked.append(Marked((*marked[outer.marked].chain, mark), found <= LAYOUT_WORDS,
-                                 article))
-        if tag in CONTAINERS:
+                                 article, vague))
+        if tag in CONTAINERS and len(stack) < DEEPEST:
             classes = ".".join(sorted(re.sub(r"\d+", "", classes).split()))
             path = f"{path}/{tag}.{classes}" if classes else f"{path}/{tag}"
         return Element(tag, path, aside, outer.link or tag == "a", mark, article)
 
     def close(depth: int) -> None:
         nonlocal articles
-        articles -= sum(e.tag in ("article", "main") for e in stack[depth:])
+        for e in stack[depth:]:
+            articles -= e.tag in ("article", "main")
+            standing[e.tag] -= 1
         del stack[depth:]
 
     for found in MARKUP.finditer(html):
@@ -188,7 +223,7 @@ def read_blocks(html: str) -> list[Block]:
         if tag not in INLINE:
             end_block()
         if found[2]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if standing[tag] else ():
                 if stack[depth].tag == tag:
                     this, inner, outer = stack[depth], stack[-1], stack[depth - 1]
                     if (this.aside, this.marked, this.path) != (inner.aside, inner.marked, inner.path) \
@@ -214,6 +249,7 @@ def read_blocks(html: str) -> list[Block]:
         if (inner.aside, inner.marked) != (stack[-1].aside, stack[-1].marked):
             end_block()
         articles += tag in ("article", "main")
+        standing[tag] += 1
         stack.append(inner)
     pieces.append(html[at:])
     end_block()

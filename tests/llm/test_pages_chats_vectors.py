@@ -1,5 +1,7 @@
 """Page text, chat formatting and similar vectors on made-up rows."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +111,27 @@ def test_similar_vectors_equal_all_pairs(spark, monkeypatch):
     assert all(got.pop(i) == (0, i) for i in (900, 901, 902, 903, 904, 907))
     assert got == {i: (close[i].sum() - 1, label[i]) for i in range(len(x))}
     assert similar_vectors.similar_vector_groups(df.limit(0)).count() == 0
+
+
+STORY = "<p>" + "The story goes on and on with many words. " * 9 + "</p>"
+
+
+@pytest.mark.parametrize("page, kept, dropped", [
+    (f"<h2>Blog</h2><div class='post category-social'>{STORY * 3}</div><p>Made by an engine</p>",
+     3, "none"),
+    (f"<article>{STORY * 3}<section class=related-work>{STORY}</section><section id="
+     f"search-algorithms>{STORY}</section><div class=related-posts>Other story</div></article>",
+     5, "Other"),
+    (f"<div class=post-header><h1>The story</h1></div><div>{STORY * 2}</div>"
+     f"<div class=post-comments><p>Nice</p></div>", 3, "Nice")])
+def test_names_with_other_words_keep_their_text(page, kept, dropped):
+    text = text_within(read_blocks(f"<body>{page}</body>"), None)
+    assert sum("The story" in line for line in text.split("\n")) == kept
+    assert dropped not in text
+
+
+@pytest.mark.parametrize("piece", ["if a <b and ", "<!x ", "<a \"> \" ", "<div>", "</p>", "<div id=nav>"])
+def test_broken_pages_are_read_in_linear_time(piece):
+    start = time.perf_counter()
+    read_blocks(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 20
