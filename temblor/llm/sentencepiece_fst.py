@@ -40,7 +40,7 @@ MARK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 INFINITE = float("inf")
-REMEMBERED = 50_000
+REMEMBERED = 300_000
 """Words, and pairs of pieces, whose solution a process keeps in mind."""
 _compiled: dict[bytes, Transducer] = {}
 
