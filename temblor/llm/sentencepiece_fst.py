@@ -42,13 +42,13 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 INFINITE = float("inf")
 REMEMBERED = 300_000
 """Words, and pairs of pieces, whose solution a process keeps in mind."""
-_compiled: dict[bytes, Transducer] = {}
+_compiled: dict[tuple[bytes, int], Transducer] = {}
 
 
 class Transducer:
     """A compiled model: ``encode`` and ``decode`` for single texts."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remember: int = REMEMBERED):
         from sentencepiece import sentencepiece_model_pb2
 
         proto = sentencepiece_model_pb2.ModelProto()
@@ -86,9 +86,9 @@ class Transducer:
             node[""] = i
         self.right: dict[int, list] = {}
         self.left: dict[int, list] = {}
-        self.stands = Remembered(lambda pair: self.boundary_stands(*pair), REMEMBERED)
+        self.stands = Remembered(lambda pair: self.boundary_stands(*pair), remember)
         self.known = Remembered(lambda part: array("i", self.shortest_path(part)).tobytes(),
-                                REMEMBERED)
+                                remember)
 
     def merged(self, text: str) -> tuple[str, list[tuple[str, str]]]:
         """The merge steps that build a piece from its characters: its final form and steps."""
@@ -228,12 +228,12 @@ class Transducer:
         return text.replace(MARK, " ")[len(self.prefix):]
 
 
-def compiled(model: bytes) -> Transducer:
+def compiled(model: bytes, remember: int = REMEMBERED) -> Transducer:
     """The transducer of a model, compiled once per process."""
-    if model not in _compiled:
+    if (model, remember) not in _compiled:
         _compiled.clear()
-        _compiled[model] = Transducer(model)
-    return _compiled[model]
+        _compiled[model, remember] = Transducer(model, remember)
+    return _compiled[model, remember]
 
 
 def read_model(path: str) -> bytes:
@@ -243,11 +243,12 @@ def read_model(path: str) -> bytes:
 
 
 def encode_texts(df: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids",
-                 decoded_col: str | None = None) -> DataFrame:
+                 decoded_col: str | None = None, remember: int = REMEMBERED) -> DataFrame:
     """Add the piece ids of a text column as ``array<int>``; other columns pass unchanged.
 
     With ``decoded_col``, the text that the ids stand for is added too, in the same process. Columns
-    that already have these names are replaced.
+    that already have these names are replaced. A smaller ``remember`` takes less memory and more
+    time, which suits a job whose other steps run in the same processes.
     """
     added = [T.StructField(ids_col, T.ArrayType(T.IntegerType()))]
     if decoded_col:
@@ -256,7 +257,7 @@ def encode_texts(df: DataFrame, model: bytes, text_col: str = "text", ids_col: s
     schema = T.StructType([*df.schema.fields, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fst = compiled(model)
+        fst = compiled(model, remember)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
