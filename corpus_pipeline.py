@@ -48,7 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every document."""
     model = sentencepiece_fst.read_model(jobs.tokenizer_file("piece_bpe_32k.model"))
-    encoded = sentencepiece_fst.encode_texts(docs.select("doc_id", "source", "text"), model)
+    encoded = sentencepiece_fst.encode_texts(docs.select("doc_id", "source", "text"), model,
+                                             remember=50_000)
     return encoded.select("doc_id", "source", "piece_ids",
                           F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces"))
 
