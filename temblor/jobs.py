@@ -25,7 +25,7 @@ from temblor.session import new_work_dir, stream_source
 from temblor.sources import tables
 from temblor.sources.event_table import EventTable
 from temblor.sources.messages import read_message_folder, write_messages
-from temblor.streaming import topic
+from temblor.streaming import alarms, topic
 
 UTC = dt.timezone.utc
 
@@ -264,6 +264,12 @@ def late_event_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.late_event_breakdown(rows)
 
 
+def late_event_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the window feed missed each late event, and the fetch that should have carried it."""
+    return documents.late_event_causes(tables.feed_documents(spark, tables_dir),
+                                       tables.fetch_attempts(spark, tables_dir))
+
+
 def document_load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable document: features, accepted, rejected, distinct and already stored ids."""
     return documents.document_load_stats(tables.feed_documents(spark, tables_dir),
@@ -420,3 +426,25 @@ def hour_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = _events(spark, tables_dir).where(F.col("time").isNotNull())
     return events.select("id", utc_hour_of("time").alias("utc_hour"),
                          label_of_hour(utc_hour_of("time")).alias("hour_label"))
+
+
+def map_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event map summarised by grid cell at seven zoom levels."""
+    return analytics.map_cells(_events(spark, tables_dir))
+
+
+def event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the revision history of every event as a table, and return it."""
+    path = f"{new_work_dir(spark, 'history')}/event_history"
+    history = revisions.event_history(_events(spark, tables_dir),
+                                      tables.quake_messages(spark, tables_dir),
+                                      tables.feed_documents(spark, tables_dir))
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
+def unpublished_event_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alarm per fetched event that did not appear on the topic in time."""
+    return alarms.unpublished_events(spark, stream_source(tables_dir, "feed_documents"),
+                                     stream_source(tables_dir, "quake_messages"),
+                                     new_work_dir(spark, "alarms"))

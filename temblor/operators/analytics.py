@@ -288,3 +288,43 @@ def stored_duplicate_ids(events: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") > 1))
+
+
+FINEST = 6
+"""Zoom level of the map's smallest cells, half a degree wide; each level before doubles the width."""
+
+
+def map_cells(events: DataFrame) -> DataFrame:
+    """Distinct events, greatest magnitude and latest time per square map cell, at seven zoom levels.
+
+    Rows are first reduced to the finest cells, of which the Earth has 259,200, and only these are
+    taken to the other levels. Distinct ids need no shuffle of their own per level: an id's cells, no
+    more than these either, are gathered once and counted in every cell around them.
+    """
+    x, y = F.col("longitude"), F.col("latitude")
+    side = 0.5
+    rows = events.where(F.col("id").isNotNull() & x.isNotNull() & y.isNotNull()
+                        & ~F.isnan(x) & ~F.isnan(y)).select(
+        "id", F.floor(F.when(x == 180, -180.0).otherwise(x) / side).cast("int").alias("x"),
+        F.floor(y / side).cast("int").alias("y"),
+        F.when(~F.isnan("mag"), F.col("mag")).alias("mag"), "time")
+
+    def around(cell):
+        """The cell's surroundings at every level; an arithmetic shift rounds down."""
+        return F.array(*[F.struct(F.lit(zoom).alias("zoom"),
+                                  F.shiftright(cell["x"], FINEST - zoom).alias("cell_x"),
+                                  F.shiftright(cell["y"], FINEST - zoom).alias("cell_y"))
+                         for zoom in range(FINEST + 1)])
+
+    cell = F.struct("x", "y")
+    per_id = rows.groupBy("id").agg(F.collect_set(cell).alias("cells"))
+    touched = F.array_distinct(F.flatten(F.transform("cells", around)))
+    counts = per_id.select(F.inline(touched)).select(
+        "*", F.lit(1).alias("n"), F.lit(None).cast("double").alias("mag"),
+        F.lit(None).cast("timestamp").alias("time"))
+    finest = rows.groupBy("x", "y").agg(F.max("mag").alias("mag"), F.max("time").alias("time"))
+    facts = finest.select(F.inline(around(cell)), "mag", "time").select(
+        "zoom", "cell_x", "cell_y", F.lit(0).alias("n"), "mag", "time")
+    return counts.union(facts).groupBy("zoom", "cell_x", "cell_y").agg(
+        F.sum("n").alias("n_events"), F.max("mag").alias("max_mag"),
+        F.max("time").alias("latest_time"))

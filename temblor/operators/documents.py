@@ -76,12 +76,12 @@ def repeated_documents(documents: DataFrame) -> DataFrame:
             .select("doc_id", "first_doc_id"))
 
 
-def late_event_breakdown(rows: DataFrame) -> DataFrame:
-    """Classify ids only the daily feed carries: late, negative or null magnitude.
+def daily_only_events(rows: DataFrame) -> DataFrame:
+    """``id, category, time`` of every id that only the daily feed carries.
 
-    ``rows`` are accepted, flattened features of both feeds. Each daily-only id takes its
-    category from its daily copy with the greatest ``updated`` (nulls lowest), then the
-    greatest doc_id and position.
+    ``rows`` are accepted, flattened features of both feeds. Category (late, or a negative or null
+    magnitude) and time come from the daily copy with the greatest ``updated`` (nulls lowest), then
+    the greatest doc_id, then the first position.
 
     One aggregation by id answers both questions (is the id in any window document, and which
     daily copy is its latest), so the documents are read once and the rows shuffled once,
@@ -90,7 +90,7 @@ def late_event_breakdown(rows: DataFrame) -> DataFrame:
     is_daily = F.col("feed") == feed.DAILY
     latest_daily = F.when(is_daily, F.struct(
         F.col("updated").isNull().alias("u_null"), (-F.col("updated")).alias("u"),
-        (-F.col("doc_id")).alias("d"), (-F.col("feature_pos")).alias("p"), "mag"))
+        (-F.col("doc_id")).alias("d"), "feature_pos", "mag", "time"))
     per_id = (rows.where(F.col("id").isNotNull() & F.col("feed").isin(feed.WINDOW, feed.DAILY))
               .groupBy("id")
               .agg(F.max(F.col("feed") == feed.WINDOW).alias("in_window"),
@@ -100,10 +100,48 @@ def late_event_breakdown(rows: DataFrame) -> DataFrame:
     category = (F.when(mag.isNull(), "null_magnitude")
                 .when(mag < 0, "negative_magnitude")
                 .otherwise("late"))
-    return (only_daily.groupBy(category.alias("category"))
+    return only_daily.select("id", category.alias("category"), "latest.time")
+
+
+def late_event_breakdown(rows: DataFrame) -> DataFrame:
+    """How many ids only the daily feed carries, by category (see ``daily_only_events``)."""
+    return (daily_only_events(rows).groupBy("category")
             .agg(F.count(F.lit(1)).alias("n_ids")))
 
 
+def late_event_causes(documents: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Why no window document carries a late event: ``id, window_start, cause, attempt_id``.
+
+    The fetch attempts of the event's 5-minute window are reduced to the one that got furthest, the
+    latest among equals, before they meet the events:
+
+    - ``not_requested``: there was none,
+    - ``not_loaded``: none succeeded,
+    - ``unreadable``: one succeeded, but left no usable document,
+    - ``not_carried``: a usable document came without the event.
+
+    Late events without a time are left out.
+    """
+    parsed = feed.parse_documents(documents)
+    late = daily_only_events(feed.accepted_of(parsed)).where("category = 'late'")
+    width = 5 * 60 * 1000
+    late = late.where(F.col("time").isNotNull()).select("id", F.timestamp_millis(
+        F.col("time") - F.pmod("time", F.lit(width))).alias("window_start"))
+    tries = attempts.where((F.col("feed") == feed.WINDOW) & F.col("window_start").isNotNull())
+    usable = parsed.where("usable").select("doc_id", F.lit(True).alias("usable"))
+    loaded = F.col("state") == "success"
+    reached = F.when(loaded & F.col("usable"), 3).when(loaded, 2).otherwise(1)
+    furthest = (tries.select("window_start", "state", "started_at", "attempt_id", "doc_id")
+                .join(usable, "doc_id", "left").groupBy("window_start")
+                .agg(F.max(F.struct(reached.alias("reached"), "started_at", "attempt_id"))
+                     .alias("attempt")))
+    got = F.col("attempt.reached")
+    cause = (F.when(got == 3, "not_carried").when(got == 2, "unreadable")
+             .when(got == 1, "not_loaded").otherwise("not_requested"))
+    return late.join(furthest, "window_start", "left").select(
+        "id", "window_start", cause.alias("cause"), "attempt.attempt_id")
+
+
 def document_load_stats(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """Per usable document: features, accepted, rejected, distinct ids and already stored ids.
 

@@ -3,7 +3,7 @@ types and events that were never stored."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from temblor.functions.clocks import epoch_ms_to_timestamp
@@ -68,3 +68,27 @@ def missed_events(documents: DataFrame, sent: DataFrame, stored: DataFrame) -> D
         messages.decoded(sent).select("id", F.lit(False), F.lit(False), F.lit(True)))
     flags = [F.max(c).alias(c) for c in ("in_window", "in_daily", "on_topic")]
     return drop_stored(seen.where(F.col("id").isNotNull()).groupBy("id").agg(*flags), stored)
+
+
+def event_history(stored: DataFrame, sent: DataFrame, documents: DataFrame) -> DataFrame:
+    """Every revision of every event that the table, the topic or the feeds hold: ``id, revision,
+    valid_from, valid_to, mag, status, first_generated``.
+
+    A revision is an id and ``updated``, and lasts until the next one. Where its copies differ, the
+    smallest magnitude and status count, each by itself. Rows without id or ``updated`` have none.
+    Copies are combined before the shuffle; the window only orders an id's distinct revisions.
+    """
+    columns = ["id", "updated", "generated", "mag", "status"]
+    new = messages.decoded(sent).select(*columns).union(
+        feed.accepted_rows(documents).select(*columns))
+    new = new.withColumns({c: epoch_ms_to_timestamp(c) for c in ("updated", "generated")})
+    mag = F.when(~F.isnan("mag"), F.col("mag"))
+    versions = (stored.select(*columns).union(new)
+                .where(F.col("id").isNotNull() & F.col("updated").isNotNull())
+                .groupBy("id", F.col("updated").alias("valid_from"))
+                .agg(F.coalesce(F.min(mag), F.min("mag")).alias("mag"),
+                     F.min("status").alias("status"), F.min("generated").alias("first_generated")))
+    in_order = Window.partitionBy("id").orderBy("valid_from")
+    return versions.select("id", F.row_number().over(in_order).alias("revision"), "valid_from",
+                           F.lead("valid_from").over(in_order).alias("valid_to"),
+                           "mag", "status", "first_generated")

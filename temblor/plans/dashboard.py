@@ -18,15 +18,16 @@ from temblor.functions.text import hour_label
 from temblor.operators import analytics
 
 
-def aggregates(events: DataFrame) -> DataFrame:
-    """Counts per UTC hour, per exact magnitude and overall (with the latest generated)."""
+def aggregates(events: DataFrame, *keys: str) -> DataFrame:
+    """Counts per UTC hour, per exact magnitude and overall (with the latest generated), each
+    within the columns ``keys`` if any are given."""
     mag = F.col("mag")
     rows = events.select(
-        F.when(F.col("time").isNotNull(), utc_hour("time")).alias("hour"),
+        *keys, F.when(F.col("time").isNotNull(), utc_hour("time")).alias("hour"),
         F.when(mag.isNotNull() & ~F.isnan(mag), F.when(mag == 0, F.lit(0.0)).otherwise(mag))
         .alias("mag"),
         "generated")
-    return (rows.groupingSets([[], ["hour"], ["mag"]], "hour", "mag")
+    return (rows.groupingSets([[*keys], [*keys, "hour"], [*keys, "mag"]], *keys, "hour", "mag")
             .agg(F.count(F.lit(1)).alias("n_events"), F.max("generated").alias("latest"),
                  F.grouping_id().alias("set")))
 

@@ -22,7 +22,7 @@ from temblor.sources.event_table import as_event_table
 from temblor.sources.messages import stream_topic
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Parquet at ``path`` (a folder or glob), or an empty frame when nothing is there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -156,6 +156,6 @@ def live_hourly_counts(spark: SparkSession, loader_work_dir: str, work_dir: str,
              .trigger(availableNow=True).start())
     query.awaitTermination()
     hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
-    current = _read_or_empty(spark, result, "hour int, n_new bigint")
+    current = read_or_empty(spark, result, "hour int, n_new bigint")
     return hours.join(F.broadcast(current), "hour", "left").select(
         "hour", F.coalesce("n_new", F.lit(0)).cast("long").alias("n_new"))
