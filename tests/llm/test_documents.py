@@ -77,6 +77,25 @@ def test_language_model_equals_plain_counts(spark, monkeypatch):
     assert language_model.score_documents(df.limit(0)).count() == 0
 
 
+def test_language_model_joins_counts_over_one_exchange(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 1)  # next to no n-grams are common
+    scored = language_model.score_documents(documents(spark)[1])
+    scored.collect()
+    plan = scored._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan and "Join [key" in plan
+
+
+def test_language_model_scores_repeated_rows_alike(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a b a c"), (1, "a b a c"), (2, "b a"), (3, "")],
+                                 "doc_id long, text string")
+    want = (math.log(2 / 3) + 2 * math.log(2 / 4) + math.log(3 / 3)) / 4
+    for common in (20_000, 1):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        got = {tuple(r) for r in language_model.score_documents(rows).where("id != 2").collect()}
+        assert {r[:2] for r in got} == {(1, 4), (3, 0)} and len(got) == 2
+        assert dict((r[0], r[2]) for r in got) == {1: pytest.approx(want), 3: None}
+
+
 def test_fingerprints_estimate_and_merge(spark):
     rows, df = documents(spark)
     one = df.select("doc_id", fingerprints.fingerprint(F.col("text"), 2).alias("f"))
